@@ -84,7 +84,8 @@ def events_with_company(facts: DataFrame, crm: DataFrame,
     small, so the fact table is not shuffled for the join."""
     dim = company_latest_snapshot(crm).select("company_id", "company_name", "country", "industry_tag")
     dim, _ = sized_broadcast(dim, max_broadcast_rows)
-    return facts.join(dim, "company_id", "left")
+    return facts.join(dim, "company_id", "left").select(*facts.columns, "company_name", "country",
+                                                        "industry_tag")
 
 
 def industry_daily_events(facts: DataFrame, crm: DataFrame) -> DataFrame:

@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.columns import as_date, day_no
 
-ROW_ORDER = [F.col("date").asc_nulls_first(), F.col("active_users").asc_nulls_first(),
-             F.col("events").asc_nulls_first()]
+# Row frames order a company's rows by these columns, ascending with NULLs first.
+ROW_ORDER_COLUMNS = ["date", "active_users", "events"]
+
+
+def row_order() -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in ROW_ORDER_COLUMNS]
 
 
 def calendar_rolling_sum(usage: DataFrame, days: int = 7, out: str = "active_users_7d") -> DataFrame:
@@ -43,7 +47,7 @@ def churn_from_sum(sum_col: str = "active_users_7d") -> Column:
 
 
 def row_frame(rows: int) -> Window:
-    return Window.partitionBy("company_id").orderBy(*ROW_ORDER).rowsBetween(-(rows - 1), 0)
+    return Window.partitionBy("company_id").orderBy(*row_order()).rowsBetween(-(rows - 1), 0)
 
 
 def rolling_sum_rows(rows: int = 7) -> Column:
