@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from churnwise.plans import activity, activity_sql, events, events_sql, quality, quality_sql
+from churnwise.plans import (activity, activity_sql, events, events_sql, quality, quality_sql, tables,
+                             tables_sql)
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -59,6 +60,14 @@ PAIRS = {
     "payload_schema_check": (quality.payload_schema_check, quality_sql.PAYLOAD_SCHEMA_CHECK),
     "usage_quarantine": (quality.usage_quarantine, quality_sql.USAGE_QUARANTINE),
     "quality_alerts": (quality.quality_alerts, quality_sql.QUALITY_ALERTS),
+    "land_usage_json": (tables.land_usage_json, tables_sql.LAND_USAGE_JSON),
+    "append_usage_staging": (tables.append_usage_staging, tables_sql.APPEND_USAGE_STAGING),
+    "events_partitioned_write": (tables.events_partitioned_write, tables_sql.EVENTS_PARTITIONED_WRITE),
+    "events_clustered_write": (tables.events_clustered_write, tables_sql.EVENTS_CLUSTERED_WRITE),
+    "insert_activity": (tables.insert_activity, tables_sql.INSERT_ACTIVITY),
+    "upsert_activity": (tables.upsert_activity, tables_sql.UPSERT_ACTIVITY),
+    "events_daily_refresh": (tables.events_daily_refresh, tables_sql.EVENTS_DAILY_REFRESH),
+    "events_daily_backfill": (tables.events_daily_backfill, tables_sql.EVENTS_DAILY_BACKFILL),
 }
 
 
