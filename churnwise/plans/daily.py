@@ -31,9 +31,13 @@ from churnwise.operators import payloads, quality, snapshots
 from churnwise.schemas import ACTIVITY_KEY, ACTIVITY_SCHEMA, CRM_COLUMNS, USAGE_COLUMNS
 from churnwise.sinks import files, keyed
 from churnwise.sources import files as landed_files
+from churnwise.sources import usage_api
 
 log = logging.getLogger(__name__)
 
+# CRM snapshots are loaded once a week.
+CRM_LOAD_EVERY_DAYS = 7
+
 
 class RunFailed(RuntimeError):
     """A daily run stopped; ``day`` is the first request day that failed, if known."""
@@ -59,11 +63,35 @@ def day_list(start, end) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)] if start <= end else []
 
 
-def load_crm(spark: SparkSession, folders: RunFolders, start=None, end=None) -> DataFrame:
-    """Copy the CRM files dated ``start`` to ``end`` into CRM staging, replacing those load days."""
+def load_crm(spark: SparkSession, folders: RunFolders, start=None, end=None,
+             every_days: int = CRM_LOAD_EVERY_DAYS) -> DataFrame:
+    """Copy the CRM files dated ``start`` to ``end`` into CRM staging, replacing those load days.
+
+    When both ends are given, every expected load day (each ``every_days``
+    from ``start``) without rows is reported as a warning.  Returns CRM staging.
+    """
     rows = landed_files.read_crm_csv(spark, folders.crm_files, start, end).select(*CRM_COLUMNS)
     files.overwrite_partitions(rows, folders.crm_staging, "load_date")
-    return spark.read.parquet(folders.crm_staging).select(*CRM_COLUMNS)
+    staging = spark.read.parquet(folders.crm_staging).select(*CRM_COLUMNS)
+    if start is not None and end is not None:
+        report = quality.check_non_empty(spark, staging, "load_date", start, end, every_days)
+        empty = [r["load_date"] for r in report.where(~F.col("passed")).collect()]
+        if empty:
+            log.warning("CRM load days without rows: %s", ", ".join(d.isoformat() for d in empty))
+    return staging
+
+
+def check_bodies(bodies: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The bodies of request ``days``; raise :class:`RunFailed` naming the first unreadable one
+    (not JSON, or a ``usage`` that is null or not an array).  Only that one row reaches the driver."""
+    in_range = bodies.where(F.col("ds").isin(days))
+    bad = (payloads.bad_bodies(in_range).select("shard", "ds", "page")
+           .orderBy("ds", "shard", "page").limit(1).collect())
+    if bad:
+        first = bad[0]
+        raise RunFailed(f"unreadable usage body: shard {first['shard']} day {first['ds']} page {first['page']}",
+                        first["ds"])
+    return in_range
 
 
 def ingest_usage(spark: SparkSession, bodies: DataFrame, landing: str, start, end) -> DataFrame:
@@ -75,12 +103,7 @@ def ingest_usage(spark: SparkSession, bodies: DataFrame, landing: str, start, en
     rows of the requested days.
     """
     days = day_list(start, end)
-    in_range = bodies.where(F.col("ds").isin(days))
-    bad = payloads.bad_bodies(in_range).select("shard", "ds", "page").orderBy("ds", "shard", "page").limit(1).collect()
-    if bad:
-        first = bad[0]
-        raise RunFailed(f"unreadable usage body: shard {first['shard']} day {first['ds']} page {first['page']}",
-                        first["ds"])
+    in_range = check_bodies(bodies, days)
     records = payloads.records_from_bodies(in_range).drop("shard", "page")
     files.land_usage_json(records, landing, days)
     landed = landed_files.read_usage_landing(spark, landing).where(F.col("ds").isin(days))
@@ -91,6 +114,22 @@ def ingest_usage(spark: SparkSession, bodies: DataFrame, landing: str, start, en
     return landed
 
 
+def fetch_and_ingest(spark: SparkSession, transport, shards: list[str], start, end, token: str | None,
+                     raw_root: str, landing: str) -> DataFrame:
+    """The ingestion branch: fetch request days ``start`` to ``end`` from every shard, keep
+    the raw pages under ``raw_root`` (one folder per request day, replaced on a
+    rerun), then land their records as :func:`ingest_usage` does.
+
+    The raw pages are written once and read back, so the API is called once
+    per page however many times the landing steps read them.
+    """
+    days = day_list(start, end)
+    pages = usage_api.fetch_usage(spark, transport, shards, start, end, token)
+    files.overwrite_partitions(pages, raw_root, "ds", "parquet", days)
+    raw = spark.read.schema(usage_api.PAGE_SCHEMA).parquet(raw_root).where(F.col("ds").isin(days))
+    return ingest_usage(spark, raw, landing, start, end)
+
+
 def staged_usage(spark: SparkSession, stored_usage: DataFrame, landing: str) -> DataFrame:
     """Stored usage plus every landed day, as one row per company-day (latest landing wins)."""
     landed = landed_files.read_usage_landing(spark, landing)
@@ -107,9 +146,7 @@ def run_daily(spark: SparkSession, folders: RunFolders, bodies: DataFrame, store
     start = as_date(start)
     end = as_date(end) if end is not None else start
     days = day_list(start, end)
-    in_range = bodies.where(F.col("ds").isin(days))
-    if payloads.bad_bodies(in_range).limit(1).count():
-        ingest_usage(spark, bodies, folders.landing, start, end)
+    check_bodies(bodies, days)
     crm = load_crm(spark, folders, crm_start, crm_end)
     landed = ingest_usage(spark, bodies, folders.landing, start, end)
 

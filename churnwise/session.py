@@ -55,3 +55,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/churnwise-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library staged under the checkpoint folder in the same run.
+
+    Only paths made by :func:`scratch_path` are accepted, so nothing given by a
+    caller, a setting or the data is ever removed.
+    """
+    if not path.startswith(f"{checkpoint_root(spark)}/churnwise-"):
+        raise ValueError(f"not a scratch folder of this library: {path}")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnwise.functions.columns import key_violations
-from churnwise.session import scratch_path
+from churnwise.session import remove_scratch, scratch_path
 from churnwise.sinks.files import overwrite_partitions
 
 SAMPLE_KEYS = 20
@@ -78,6 +78,7 @@ def upsert_rows(batch: DataFrame, root: str, key: list[str], part_col: str, sche
     merged.write.partitionBy(part_col).parquet(staged)
     swapped = spark.read.schema(schema).parquet(staged).select(*schema.fieldNames())
     overwrite_partitions(swapped, root, part_col)
+    remove_scratch(spark, staged)
 
 
 def replace_dates(rows: DataFrame, root: str, part_col: str, days, schema: StructType) -> None:

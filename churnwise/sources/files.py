@@ -57,8 +57,8 @@ def read_usage_json_arrays(spark: SparkSession, folder: str) -> DataFrame:
     object, other JSON, or broken text) fails the load; an empty array gives no
     rows.  Each file is one task, as with any multi-line JSON file.
     """
-    files = (spark.read.option("wholetext", True).option("pathGlobFilter", "usage_*.json")
-             .text(folder).select("value", day_from_file_name("usage_", ".json").alias("ds"),
+    files = (spark.read.option("pathGlobFilter", "usage_*.json")
+             .text(folder, wholetext=True).select("value", day_from_file_name("usage_", ".json").alias("ds"),
                                   F.col("_metadata.file_name").alias("_file")))
     parsed = F.from_json(F.col("value"), "array<string>")
     checked = files.select(

@@ -51,9 +51,23 @@ class HttpTransport:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as answer:
                 return answer.status, answer.read().decode("utf-8"), None
         except urllib.error.HTTPError as failed:
-            retry_after = failed.headers.get("Retry-After")
             body = failed.read().decode("utf-8", "replace")
-            return failed.code, body, float(retry_after) if retry_after else None
+            return failed.code, body, retry_after_seconds(failed.headers.get("Retry-After"), body)
+
+
+def retry_after_seconds(header: str | None, body: str | None) -> float | None:
+    """The wait a rate-limited answer asks for: its ``Retry-After`` header in seconds,
+    else a numeric ``retry_after`` in its JSON body, else None."""
+    if header:
+        try:
+            return float(header)
+        except ValueError:
+            pass
+    try:
+        value = json.loads(body).get("retry_after") if body else None
+    except (ValueError, AttributeError):
+        return None
+    return float(value) if isinstance(value, (int, float)) else None
 
 
 def is_last_page(body: str | None) -> bool:
