@@ -212,3 +212,14 @@ def test_activity_stream_equals_the_batch_table(spark, scratch):
     got = Counter(tuple(r) for r in activity_stream.read_target(spark, target).collect())
     assert got == Counter(tuple(r) for r in batch.collect())
     assert spark.read.parquet(quarantine).where(F.col("reason").isNotNull()).count() == 2
+
+
+def test_catalog_tables_are_created_once_with_a_load_time_default(spark, scratch):
+    from churnwise.sinks.catalog import create_tables
+    names = create_tables(spark, "churnwise_catalog_test", os.path.join(scratch, "db"))
+    assert create_tables(spark, "churnwise_catalog_test", os.path.join(scratch, "db")) == names
+    spark.sql("INSERT INTO churnwise_catalog_test.company_daily_activity (activity_date, company_id, active_users) "
+              "VALUES (DATE'2025-01-01', 'C1', 3)")
+    row = spark.table("churnwise_catalog_test.company_daily_activity").collect()[0]
+    assert row.company_id == "C1" and row.record_loaded_at is not None
+    spark.sql("DROP DATABASE churnwise_catalog_test CASCADE")
