@@ -9,10 +9,10 @@ repeats output rows the way a plain join on company_id does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.columns import as_date
+from churnwise.functions.columns import as_date, day_no
 from churnwise.operators import windows as W
 from churnwise.operators.projections import stamp_loaded_at
 from churnwise.operators.snapshots import company_latest_snapshot
@@ -135,3 +135,23 @@ def dates_to_refresh(batch: DataFrame, days: int = 7) -> DataFrame:
     touched = keyed.select("company_id", F.explode(
         F.sequence(F.col("date"), F.date_add(F.col("date"), days - 1))).alias("activity_date"))
     return touched.distinct()
+
+
+def churn_risk_runs(activity: DataFrame) -> DataFrame:
+    """Runs of consecutive calendar days on which a company is flagged at churn risk:
+    one row per run with company_id, run_start, run_end and days.
+
+    Repeated activity rows of a company-day count once, and a day without a
+    row ends a run.  Within a run, the day number minus the day's rank among
+    the company's flagged days is constant, so one window (at most one row per
+    flagged company-day) and one aggregate find the runs.
+    """
+    flagged = (activity.where(F.col("is_churn_risk") & F.col("company_id").isNotNull()
+                              & F.col("activity_date").isNotNull())
+               .select("company_id", "activity_date").distinct())
+    rank = F.row_number().over(Window.partitionBy("company_id").orderBy("activity_date"))
+    keyed = flagged.select("company_id", "activity_date", (day_no("activity_date") - rank).alias("_run"))
+    runs = keyed.groupBy("company_id", "_run").agg(F.min("activity_date").alias("run_start"),
+                                                   F.max("activity_date").alias("run_end"),
+                                                   F.count(F.lit(1)).alias("days"))
+    return runs.select("company_id", "run_start", "run_end", "days")

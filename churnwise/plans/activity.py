@@ -74,6 +74,11 @@ def churn_risk_companies(spark: SparkSession, root: str, as_of=RUN_END, days: in
         "is_churn_risk")
 
 
+def churn_risk_runs(spark: SparkSession, root: str, loaded_at=LOADED_AT) -> DataFrame:
+    """Runs of consecutive churn-risk days per company in the calendar activity table."""
+    return A.churn_risk_runs(company_daily_activity(spark, root, loaded_at))
+
+
 def churn_profile_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Usage rows on which the calendar, 8-row and repaired 7-row churn flags disagree."""
     return A.churn_profile_comparison(tables.usage_daily(spark, root))

@@ -101,6 +101,24 @@ FROM idle i LEFT JOIN latest l ON i.company_id = l.company_id
 WHERE i.date = DATE '2025-03-17'
 """
 
+CHURN_RISK_RUNS = f"""
+WITH act AS ({COMPANY_DAILY_ACTIVITY}),
+flagged AS (
+    SELECT DISTINCT company_id, activity_date AS d FROM act
+    WHERE is_churn_risk AND company_id IS NOT NULL AND activity_date IS NOT NULL),
+starts AS (
+    SELECT company_id, d FROM flagged f
+    WHERE NOT EXISTS (SELECT 1 FROM flagged g WHERE g.company_id = f.company_id AND g.d = f.d - 1)),
+ends AS (
+    SELECT company_id, d FROM flagged f
+    WHERE NOT EXISTS (SELECT 1 FROM flagged g WHERE g.company_id = f.company_id AND g.d = f.d + 1)),
+runs AS (
+    SELECT s.company_id, s.d AS run_start,
+           (SELECT min(e.d) FROM ends e WHERE e.company_id = s.company_id AND e.d >= s.d) AS run_end
+    FROM starts s)
+SELECT company_id, run_start, run_end, CAST(run_end - run_start + 1 AS BIGINT) AS days FROM runs
+"""
+
 CHURN_PROFILE_COMPARISON = f"""
 WITH flags AS (
     SELECT u.company_id, u.date AS activity_date, u.active_users, u.events,

@@ -24,6 +24,7 @@ PAIRS = {
     "churn_inactive_days": (activity.churn_inactive_days, activity_sql.CHURN_INACTIVE_DAYS),
     "churn_risk_companies": (activity.churn_risk_companies, activity_sql.CHURN_RISK_COMPANIES),
     "churn_profile_comparison": (activity.churn_profile_comparison, activity_sql.CHURN_PROFILE_COMPARISON),
+    "churn_risk_runs": (activity.churn_risk_runs, activity_sql.CHURN_RISK_RUNS),
     "activity_dates_to_refresh": (activity.activity_dates_to_refresh, activity_sql.ACTIVITY_DATES_TO_REFRESH),
     "crm_projection": (activity.crm_projection, activity_sql.CRM_PROJECTION),
     "usage_projection": (activity.usage_projection, activity_sql.USAGE_PROJECTION),
