@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import latest_per_key
@@ -35,3 +35,24 @@ def usage_latest_per_day(usage: DataFrame) -> DataFrame:
     keyed = usage.where(F.col("company_id").isNotNull() & F.col("date").isNotNull())
     best = latest_per_key(keyed, ["company_id", "date"], ["ds", "active_users", "events"])
     return best.select("company_id", "date", "active_users", "events", "ds")
+
+
+def usage_late_corrections(usage: DataFrame) -> DataFrame:
+    """Company-days whose counts a later landing changed.
+
+    Each landing ``ds`` of a company-day is first reduced to its own winning
+    row (greater active_users, then events, NULL lowest); then every landing
+    after the first whose counts differ from the landing before it gives one
+    row: company_id, date, prev_ds, ds, prev_active_users, active_users,
+    prev_events, events.  Rows with a NULL id or date are left out.  The
+    window holds one row per landing of one company-day.
+    """
+    keyed = usage.where(F.col("company_id").isNotNull() & F.col("date").isNotNull())
+    landings = latest_per_key(keyed, ["company_id", "date", "ds"], ["active_users", "events"])
+    order = Window.partitionBy("company_id", "date").orderBy("ds")
+    paired = landings.select("company_id", "date", F.lag("ds").over(order).alias("prev_ds"), "ds",
+                             F.lag("active_users").over(order).alias("prev_active_users"), "active_users",
+                             F.lag("events").over(order).alias("prev_events"), "events")
+    same = (F.col("active_users").eqNullSafe(F.col("prev_active_users"))
+            & F.col("events").eqNullSafe(F.col("prev_events")))
+    return paired.where(F.col("prev_ds").isNotNull() & ~same)

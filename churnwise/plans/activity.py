@@ -104,6 +104,10 @@ def usage_latest_per_day(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.usage_latest_per_day(tables.usage_daily(spark, root))
 
 
+def usage_late_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.usage_late_corrections(tables.usage_daily(spark, root))
+
+
 def company_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.company_latest_snapshot(tables.crm_daily(spark, root))
 

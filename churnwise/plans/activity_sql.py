@@ -165,6 +165,23 @@ latest_usage AS (
 
 USAGE_LATEST_PER_DAY = f"WITH {USAGE_LATEST_CTE} SELECT * FROM latest_usage"
 
+USAGE_LATE_CORRECTIONS = """
+WITH landings AS (
+    SELECT company_id, date, ds, active_users, events FROM (
+        SELECT *, row_number() OVER (PARTITION BY company_id, date, ds
+            ORDER BY active_users DESC NULLS LAST, events DESC NULLS LAST) AS rn
+        FROM usage_daily WHERE company_id IS NOT NULL AND date IS NOT NULL)
+    WHERE rn = 1),
+paired AS (
+    SELECT l.*, (SELECT max(p.ds) FROM landings p
+                 WHERE p.company_id = l.company_id AND p.date = l.date AND p.ds < l.ds) AS prev_ds
+    FROM landings l)
+SELECT c.company_id, c.date, c.prev_ds, c.ds, p.active_users AS prev_active_users, c.active_users,
+       p.events AS prev_events, c.events
+FROM paired c JOIN landings p ON p.company_id = c.company_id AND p.date = c.date AND p.ds = c.prev_ds
+WHERE c.active_users IS DISTINCT FROM p.active_users OR c.events IS DISTINCT FROM p.events
+"""
+
 COMPANY_LATEST_SNAPSHOT = f"""
 WITH {LATEST_SNAPSHOT_CTE}
 SELECT company_id, name AS company_name, country, industry_tag, last_contact_at, load_date FROM latest

@@ -29,6 +29,7 @@ PAIRS = {
     "crm_projection": (activity.crm_projection, activity_sql.CRM_PROJECTION),
     "usage_projection": (activity.usage_projection, activity_sql.USAGE_PROJECTION),
     "usage_latest_per_day": (activity.usage_latest_per_day, activity_sql.USAGE_LATEST_PER_DAY),
+    "usage_late_corrections": (activity.usage_late_corrections, activity_sql.USAGE_LATE_CORRECTIONS),
     "company_latest_snapshot": (activity.company_latest_snapshot, activity_sql.COMPANY_LATEST_SNAPSHOT),
     "crm_snapshot_dedup": (activity.crm_snapshot_dedup, activity_sql.CRM_SNAPSHOT_DEDUP),
     "daily_active_users": (activity.daily_active_users, activity_sql.DAILY_ACTIVE_USERS),
