@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from churnwise.functions.columns import as_date
 
 
-def overwrite_partitions(df: DataFrame, root: str, part_col: str, fmt: str = "parquet",
+def overwrite_partitions(df: DataFrame, root: str, part_col: str | list[str], fmt: str = "parquet",
                          days=(), **options) -> None:
     """Replace the ``part_col`` partitions present in ``df`` under ``root``, and clear the
     partitions named in ``days`` that ``df`` does not hold.  Other partitions stay.
+    ``part_col`` may list several columns; ``days`` then must stay empty.
 
     ``days`` must list every partition ``df`` may touch plus those to clear; the
     days ``df`` actually holds are not collected, so the data never passes

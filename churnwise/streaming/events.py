@@ -3,9 +3,10 @@
 Event fact rows arrive as a stream (files, a message bus, any streaming
 source).  Each micro-batch is reduced to the greatest ``events`` per
 (company_id, date, event_id) before anything is shuffled, merged into a
-per-event state table partitioned by date, and the company-day totals of the
-dates the batch touched are recomputed from that state and swapped into the
-rollup table.  Only the touched date partitions are read or written.
+per-event state table partitioned by date and company bucket, and the
+company-day totals of the buckets the batch touched are recomputed from that
+state and swapped into the rollup table.  Only the touched (date, bucket)
+partitions are read or written.
 
 The state keeps one row per event id, not per raw row, and lives in an
 ordinary Parquet table rather than the streaming state store, so rows that
@@ -18,10 +19,10 @@ stopped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from churnwise.schemas import ROLLUP_SCHEMA
 from churnwise.session import remove_scratch, scratch_path
@@ -29,6 +30,11 @@ from churnwise.sinks import keyed
 from churnwise.sinks.files import overwrite_partitions
 
 EVENT_KEY = ["company_id", "date", "event_id"]
+# Company buckets per date, by default one.  With more, a late row rewrites one
+# bucket of its date instead of the whole date; see buckets_for.
+DEFAULT_BUCKETS = 1
+# About this many per-event state rows per bucket keeps files large and rewrites small.
+ROWS_PER_BUCKET = 20_000_000
 
 STATE_SCHEMA = StructType([
     StructField("company_id", StringType()),
@@ -44,38 +50,70 @@ def greatest_per_event(rows: DataFrame) -> DataFrame:
             .select(*STATE_SCHEMA.fieldNames()))
 
 
-def merge_event_batch(batch: DataFrame, state_root: str, rollup_root: str) -> list:
-    """Fold one batch of fact rows into the state and rollup tables; return the touched dates."""
+def buckets_for(rows_per_date: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Company buckets per date for event tables of about ``rows_per_date`` rows a day:
+    enough that a bucket holds about ``rows_per_bucket`` rows, and at least one.
+    A company holding a large share of the rows makes its own bucket large."""
+    return max(1, -(-int(rows_per_date) // rows_per_bucket))
+
+
+def company_bucket(buckets: int) -> Column:
+    """A stable bucket of company_id (NULL ids share one), so each company-day lives in one bucket."""
+    return F.pmod(F.xxhash64("company_id"), F.lit(buckets)).cast("int")
+
+
+def merge_event_batch(batch: DataFrame, state_root: str, rollup_root: str,
+                      buckets: int = DEFAULT_BUCKETS) -> list:
+    """Fold one batch of fact rows into the state and rollup tables; return the touched
+    (date, bucket) pairs.
+
+    Both tables are partitioned by date and company bucket, so a few late rows
+    rewrite only the buckets of their companies on their dates, not whole days.
+    """
     spark = batch.sparkSession
-    per_event = greatest_per_event(batch).persist()
+    per_event = greatest_per_event(batch).withColumn("bucket", company_bucket(buckets)).persist()
     try:
-        dates = [r[0] for r in per_event.select("date").distinct().collect()]
-        if not dates:
+        touched = [(r["date"], r["bucket"]) for r in per_event.select("date", "bucket").distinct().collect()]
+        if not touched:
             return []
-        old = keyed.read_keyed(spark, state_root, STATE_SCHEMA).where(F.col("date").isin(dates))
-        merged = greatest_per_event(old.unionByName(per_event))
+        pairs = spark.createDataFrame(touched, "date date, bucket int")
+        old = (read_partitioned(spark, state_root, STATE_SCHEMA)
+               .where(F.col("date").isin(sorted({d for d, _ in touched}))
+                      & F.col("bucket").isin(sorted({b for _, b in touched})))
+               .join(F.broadcast(pairs), ["date", "bucket"], "left_semi"))
+        merged = greatest_per_event(old.drop("bucket").unionByName(per_event.drop("bucket"))).withColumn(
+            "bucket", company_bucket(buckets))
         staged = scratch_path(spark, "event-state")
-        merged.write.partitionBy("date").parquet(staged)
-        state = spark.read.schema(STATE_SCHEMA).parquet(staged).select(*STATE_SCHEMA.fieldNames())
-        overwrite_partitions(state, state_root, "date")
-        totals = (spark.read.schema(STATE_SCHEMA).parquet(staged).groupBy("company_id", "date")
+        merged.write.partitionBy("date", "bucket").parquet(staged)
+        state = read_partitioned(spark, staged, STATE_SCHEMA)
+        overwrite_partitions(state, state_root, ["date", "bucket"])
+        totals = (read_partitioned(spark, staged, STATE_SCHEMA).groupBy("company_id", "date", "bucket")
                   .agg(F.sum("events").alias("events")))
-        keyed.replace_dates(totals, rollup_root, "date", dates, ROLLUP_SCHEMA)
+        overwrite_partitions(totals.select("company_id", "events", "date", "bucket"), rollup_root,
+                             ["date", "bucket"])
         remove_scratch(spark, staged)
-        return dates
+        return touched
     finally:
         per_event.unpersist()
 
 
+def read_partitioned(spark, root: str, schema: StructType) -> DataFrame:
+    """A (date, bucket)-partitioned table with its bucket column; empty when absent."""
+    full = StructType(schema.fields + [StructField("bucket", IntegerType())])
+    return keyed.read_keyed(spark, root, full)
+
+
 def start_event_rollup(facts: DataFrame, state_root: str, rollup_root: str, checkpoint: str,
-                       available_now: bool = True, trigger_seconds: int | None = None) -> StreamingQuery:
+                       available_now: bool = True, trigger_seconds: int | None = None,
+                       buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
     """Start the streaming rollup of ``facts`` (a streaming DataFrame of event fact rows).
 
     ``available_now`` processes everything present and stops (a scheduled
     catch-up run); otherwise the query runs every ``trigger_seconds``.
     """
     rows = facts.select("company_id", "date", "event_id", "events")
-    writer = (rows.writeStream.foreachBatch(lambda batch, _id: merge_event_batch(batch, state_root, rollup_root))
+    writer = (rows.writeStream
+              .foreachBatch(lambda batch, _id: merge_event_batch(batch, state_root, rollup_root, buckets))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -85,5 +123,6 @@ def start_event_rollup(facts: DataFrame, state_root: str, rollup_root: str, chec
 
 
 def read_rollup(spark, rollup_root: str) -> DataFrame:
-    """The rollup table (company_id, date, events); empty before the first batch."""
-    return keyed.read_keyed(spark, rollup_root, ROLLUP_SCHEMA)
+    """The rollup table (company_id, date, events); empty before the first batch.
+    A filter on date prunes to that date's folders."""
+    return read_partitioned(spark, rollup_root, ROLLUP_SCHEMA).select(*ROLLUP_SCHEMA.fieldNames())

@@ -65,6 +65,12 @@ def test_fetch_fails_without_token_and_on_a_day_that_never_answers(spark):
     assert usage_api.fetch_usage(spark, api, ["s1"], "2025-03-19", "2025-03-18", TOKEN).count() == 0
 
 
+def test_bucket_count_grows_with_rows_per_date():
+    assert events_stream.buckets_for(0) == 1
+    assert events_stream.buckets_for(300) == 1
+    assert events_stream.buckets_for(5_000_000_000) == 250
+
+
 def test_retry_after_is_read_from_header_or_body():
     assert usage_api.retry_after_seconds("7", None) == 7.0
     assert usage_api.retry_after_seconds(None, '{"error":"rate_limited","retry_after":30}') == 30.0
@@ -167,7 +173,7 @@ def test_event_stream_survives_restarts_and_late_rows(spark, scratch):
         _arrive(spark, wave, FACT_SCHEMA, arrivals)
         seen += wave
         source = spark.readStream.schema(FACT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(arrivals)
-        events_stream.start_event_rollup(source, state, rollup, checkpoint).awaitTermination()
+        events_stream.start_event_rollup(source, state, rollup, checkpoint, buckets=3).awaitTermination()
     # Brute force: greatest events per event id (None lowest), summed per company-day.
     best = {}
     for company, day, event_id, events in seen:
@@ -181,7 +187,7 @@ def test_event_stream_survives_restarts_and_late_rows(spark, scratch):
     got = {(r.company_id, r.date): r.events for r in events_stream.read_rollup(spark, rollup).collect()}
     assert got == expected
     source = spark.readStream.schema(FACT_SCHEMA).parquet(arrivals)
-    events_stream.start_event_rollup(source, state, rollup, checkpoint).awaitTermination()
+    events_stream.start_event_rollup(source, state, rollup, checkpoint, buckets=3).awaitTermination()
     again = {(r.company_id, r.date): r.events for r in events_stream.read_rollup(spark, rollup).collect()}
     assert again == expected
 
