@@ -59,13 +59,18 @@ def append_staging(rows: DataFrame, root: str, part_col: str | None = None) -> N
 def write_partitioned(df: DataFrame, root: str, date_col: str = "date", files_per_date: int = 0) -> None:
     """Lay a fact table out with one folder per date, so a run for one date reads one folder.
 
-    Rows are range-partitioned on (date, event_id) first: each task then holds
-    a run of dates and writes few, similarly sized files, and a date with very
-    many rows is split over several tasks rather than sent to one.
+    By default the rows are rebalanced on the date before writing: adaptive
+    execution sizes the write tasks from the data (``advisoryPartitionSizeInBytes``),
+    splitting a date with very many rows over several tasks and merging small
+    dates, so files stay near the advisory size at any scale.  ``files_per_date``
+    instead range-partitions on (date, event_id) into that many tasks.
     """
-    n = files_per_date or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    laid = df.repartitionByRange(int(n), date_col, "event_id").sortWithinPartitions(date_col)
-    laid.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(date_col).parquet(root)
+    if files_per_date:
+        laid = df.repartitionByRange(int(files_per_date), date_col, "event_id")
+    else:
+        laid = df.hint("rebalance", date_col)
+    (laid.sortWithinPartitions(date_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(date_col).parquet(root))
 
 
 def write_clustered(df: DataFrame, table: str, path: str, buckets: int = 64) -> None:

@@ -4,9 +4,15 @@ Python evaluation in any query."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from churnwise.operators.projections import filter_run_date
+from churnwise.operators.rollups import daily_event_totals
 from churnwise.plans import activity, events, quality
+from churnwise.sinks.files import write_clustered, write_partitioned
 from tests.conftest import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -58,3 +64,21 @@ def test_activity_has_one_window_over_company_days(no_adaptive, capsys):
 def test_no_python_in_query_plans(spark, capsys, job):
     plan = plan_of(job(spark, f"{data_root()}/sf0.01"), capsys)
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_one_run_date_reads_one_date_folder(spark, scratch, capsys):
+    write_partitioned(spark.read.parquet(f"{data_root()}/sf0.01/fact_events.parquet"), f"{scratch}/facts")
+    day = filter_run_date(spark.read.parquet(f"{scratch}/facts"), dt.date(2025, 1, 15))
+    plan = plan_of(day.groupBy("company_id").agg(F.sum("events")), capsys)
+    assert "PartitionFilters: [isnotnull(date" in plan and "2025-01-15" in plan.split("PartitionFilters", 1)[1]
+
+
+def test_company_day_totals_over_the_bucketed_layout_need_no_shuffle(no_adaptive, scratch, capsys):
+    spark = no_adaptive
+    write_clustered(spark.read.parquet(f"{data_root()}/sf0.01/fact_events.parquet"), "events_bucketed_plan_test",
+                    f"{scratch}/bucketed", 8)
+    try:
+        plan = plan_of(daily_event_totals(spark.table("events_bucketed_plan_test")), capsys)
+        assert "Exchange" not in plan
+    finally:
+        spark.sql("DROP TABLE IF EXISTS events_bucketed_plan_test")
