@@ -7,8 +7,9 @@ A run for request days ``start`` to ``end``:
    JSON or holds a ``usage`` that is null or not an array;
 3. lands the normalized records of each request day under that day, replacing
    an earlier landing, and checks that every requested day landed records;
-4. stages the stored usage plus everything landed, one row per company-day
-   (the latest landing wins), and quarantines rows without a company or date;
+4. quarantines the run's landed rows without a company or date (earlier rows
+   were set aside by their own runs) and stages the stored usage plus
+   everything landed, one row per company-day (the latest landing wins);
 5. upserts the calendar activity rows of the run's dates into the target:
    the requested days and the six days after each landed record's date.
 
@@ -151,8 +152,8 @@ def run_daily(spark: SparkSession, folders: RunFolders, bodies: DataFrame, store
     landed = ingest_usage(spark, bodies, folders.landing, start, end)
 
     usage = staged_usage(spark, stored_usage, folders.landing)
-    rejected = quality.quarantine_usage(usage)
-    files.overwrite_partitions(rejected, folders.quarantine, "ds")
+    rejected = quality.quarantine_usage(landed.select(*USAGE_COLUMNS))
+    files.overwrite_partitions(rejected, folders.quarantine, "ds", "parquet", days)
     staging = snapshots.usage_latest_per_day(usage)
 
     record_days = [r[0] for r in landed.where(F.col("date").isNotNull()).select("date").distinct().collect()]

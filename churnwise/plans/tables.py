@@ -135,7 +135,7 @@ def backfill_events_daily(facts: DataFrame, target: str) -> None:
     """Rebuild the whole rollup table by date from the full event history; every
     earlier date is replaced."""
     totals = rollups.distinct_event_totals(facts).select(*ROLLUP_SCHEMA.fieldNames())
-    (totals.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (totals.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("date").parquet(target))
 
 

@@ -51,10 +51,12 @@ def check_batch_keys(batch: DataFrame, key: list[str]) -> None:
 
 def insert_rows(batch: DataFrame, root: str, key: list[str], part_col: str, schema: StructType) -> None:
     """Append ``batch`` to the table at ``root`` only when none of its keys is NULL,
-    repeated within the batch or already present; otherwise raise and write nothing."""
+    repeated within the batch or already present; otherwise raise and write nothing.
+    Only the target partitions of the batch's ``part_col`` values are probed."""
     spark = batch.sparkSession
     check_batch_keys(batch, key)
-    target = read_keyed(spark, root, schema)
+    touched = [r[0] for r in batch.select(part_col).distinct().collect()]
+    target = read_keyed(spark, root, schema).where(F.col(part_col).isin(touched))
     clash = target.select(*key).join(batch.select(*key), key, "left_semi").limit(SAMPLE_KEYS).collect()
     if clash:
         raise KeyViolationError("keys already present in the target", [tuple(r) for r in clash])
