@@ -229,3 +229,31 @@ def test_catalog_tables_are_created_once_with_a_load_time_default(spark, scratch
     row = spark.table("churnwise_catalog_test.company_daily_activity").collect()[0]
     assert row.company_id == "C1" and row.record_loaded_at is not None
     spark.sql("DROP DATABASE churnwise_catalog_test CASCADE")
+
+
+def test_daily_run_quarantines_lands_upserts_and_reruns_unchanged(spark, scratch):
+    folders = daily.RunFolders(*(os.path.join(scratch, n) for n in
+                                 ("crm_files", "crm_staging", "landing", "quarantine", "target")))
+    os.makedirs(folders.crm_files)
+    # Made-up CRM snapshot; the second line repeats the company with a later contact.
+    with open(os.path.join(folders.crm_files, "crm_2025-03-17.csv"), "w") as f:
+        f.write("company_id,name,country,industry_tag,last_contact_at\n"
+                "C1, One ,us,SaaS,2025-03-01 09:00:00\nC1, One ,us,SaaS,2025-03-02 09:00:00\n")
+    bodies = spark.createDataFrame([
+        ("s1", D(2025, 3, 18), 1, '{"usage":[{"company_id":"C1","date":"2025-03-18","active_users":0,"events":0},'
+                                  '{"company_id":null,"date":"2025-03-18","active_users":4,"events":1}]}'),
+        ("s1", D(2025, 3, 18), 2, '{"usage":[]}'),
+    ], usage_api.PAGE_SCHEMA)
+    usage = spark.createDataFrame([("C1", D(2025, 3, 12), 5, 9, D(2025, 3, 12)),
+                                   ("C1", D(2025, 3, 17), 0, 0, D(2025, 3, 17))], USAGE_SCHEMA)
+    loaded_at = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
+    touched = daily.run_daily(spark, folders, bodies, usage, "2025-03-18", loaded_at=loaded_at)
+    assert touched == [D(2025, 3, 18) + dt.timedelta(days=k) for k in range(7)]
+    first = sorted(tuple(r) for r in keyed.read_keyed(spark, folders.target, ACTIVITY_SCHEMA).collect())
+    assert [(r[0], r[1], r[2], r[8], r[9]) for r in first] == [(D(2025, 3, 18), "C1", " One ", 5, False)]
+    assert [(r.company_id, r.reason) for r in spark.read.parquet(folders.quarantine).collect()] == [
+        (None, "null_company_id")]
+    daily.run_daily(spark, folders, bodies, usage, "2025-03-18", loaded_at=loaded_at)
+    again = sorted(tuple(r) for r in keyed.read_keyed(spark, folders.target, ACTIVITY_SCHEMA).collect())
+    assert again == first
+    assert spark.read.parquet(folders.quarantine).count() == 1
