@@ -93,17 +93,17 @@ counted AS (
                                      ORDER BY fetched_at DESC, response_id DESC) AS rn
         FROM usage_responses WHERE status = 200)
     WHERE rn = 1),
-judged AS (
+classified AS (
     SELECT *,
         CASE WHEN body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'bad'
              WHEN NOT list_contains(json_keys(body), 'usage') THEN 'no_usage'
              WHEN json_type(body, '$.usage') <> 'ARRAY' THEN 'bad'
-             ELSE 'ok' END AS verdict
+             ELSE 'ok' END AS body_kind
     FROM counted),
 elements AS (
     SELECT shard, ds, page, el, json_keys(el) AS keys
     FROM (SELECT shard, ds, page, unnest(CAST(json_extract(body, '$.usage') AS JSON[])) AS el
-          FROM judged WHERE verdict = 'ok')
+          FROM classified WHERE body_kind = 'ok')
     WHERE json_type(el) = 'OBJECT')
 """
 
@@ -133,9 +133,9 @@ records AS (
            {INT_FIELD.format(f='events')} AS events
     FROM elements),
 findings AS (
-    SELECT ds, 'bad_body' AS issue, 'body' AS field FROM judged WHERE verdict = 'bad'
+    SELECT ds, 'bad_body' AS issue, 'body' AS field FROM classified WHERE body_kind = 'bad'
     UNION ALL
-    SELECT ds, 'absent_usage', 'usage' FROM judged WHERE verdict = 'no_usage'
+    SELECT ds, 'absent_usage', 'usage' FROM classified WHERE body_kind = 'no_usage'
     UNION ALL
     SELECT ds, 'absent_field', f FROM records, unnest(['company_id', 'date', 'active_users', 'events']) AS t(f)
     WHERE NOT list_contains(keys, f)
