@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.llm.contamination import find_benchmark_passages
+from churnwise.llm.cover_tree import similar_vectors
+from churnwise.llm.extraction import extract_main_text
 from churnwise.llm.lines import drop_site_boilerplate
 from churnwise.llm.packing import pack_documents
+from churnwise.llm.passages import drop_repeated_passages
 from churnwise.llm.shingle_join import similar_documents
 from churnwise.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -51,3 +54,18 @@ def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     return pack_documents(_table(spark, folder, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_main_text(_table(spark, folder, "pages"))
+
+
+def vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine similarity of at least 0.95."""
+    return similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents' word counts and checksums without passages of 20 words that occur earlier in the corpus."""
+    return drop_repeated_passages(_table(spark, folder, "documents")).drop("kept_text")
