@@ -9,7 +9,7 @@ The join is exact and never lists all pairs of a group of copies:
    documents.  A token-group matrix holds the union of a group's shingles with one bit
    for each member.  Groups of different components that share a shingle of their
    prefixes (the part of a set, rarest shingles first, in which two similar sets must
-   meet) are candidates.  A document that queries a group is first held against the
+   meet) are candidates if they share as many there as two similar sets do at least.  A document that queries a group is first held against the
    union, and only if that could reach the threshold are the members counted.
 """
 
@@ -30,6 +30,7 @@ _MARKS = 4
 _GROUP = 64
 _QUERIES_PER_TASK = 2000
 _HINTS = 100_000
+_MORE = 50  # prefixes are longer by a fiftieth of the set, and similar sets share one more shingle there for each
 
 
 def _sets(batch: pd.DataFrame, length: int) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
@@ -88,8 +89,8 @@ def frequent_shingles(documents: DataFrame, length: int = 5) -> np.ndarray:
 def _prefixes(documents: DataFrame, frequent: np.ndarray, length: int, percent: int) -> DataFrame:
     """token, component, block, doc size and whether the token lies in the shorter prefix.
 
-    Two sets that reach the threshold share a token of the longer set's prefix that is
-    also in the smaller set's shorter prefix.
+    Two sets that reach the threshold share 1 + (smaller size // 50) tokens that lie in the
+    longer set's prefix and in the smaller set's shorter prefix.
     """
     order = np.argsort(frequent)
     table = documents.sparkSession.sparkContext.broadcast((frequent[order], (len(frequent) - order).astype(np.int64)))
@@ -110,8 +111,8 @@ def _prefixes(documents: DataFrame, frequent: np.ndarray, length: int, percent:
                 moved = np.lexsort((place, owner)) if place.any() else np.arange(len(keys))
                 position = np.arange(len(keys)) - bounds[:-1][owner]
                 # With J >= p the overlap is at least p |longer| and at least 2p/(1+p) of the smaller set.
-                probe = sizes - -(-percent * sizes // 100) + 1
-                index = sizes - -(-2 * percent * sizes // (100 + percent)) + 1
+                probe = sizes - -(-percent * sizes // 100) + 1 + sizes // _MORE
+                index = sizes - -(-2 * percent * sizes // (100 + percent)) + 1 + sizes // _MORE
                 taken = position < probe[owner]
                 of = owner[taken]
                 yield pd.DataFrame({
@@ -234,7 +235,9 @@ def similar_documents(documents: DataFrame, *, length: int = 5, percent: int = 8
     size = placed.groupBy("component").count()
     pairs = (a.join(b, F.expr(f"a.token = b.token and a.component != b.component and a.least <= b.most "
                               f"and 100 * a.most >= {percent} * b.least"))
-             .select(*(F.struct(f"{s}.component", f"{s}.block").alias(s) for s in "ab")).distinct())
+             .groupBy(*(F.struct(f"{s}.component", f"{s}.block").alias(s) for s in "ab"))
+             .agg(F.count("*").alias("shared"), F.min("a.least").alias("least"))
+             .where(f"shared >= 1 + floor(least / {_MORE})"))
     # The group of the larger component is queried by the documents of the other one.
     sized = (pairs.join(size.select(F.col("component").alias("ca"), F.col("count").alias("na")),
                         F.col("a.component") == F.col("ca"), "left")
