@@ -7,10 +7,12 @@ worker, and the ids of whole texts are gathered from those of their pieces.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Sequence
 
 import numpy as np
+import tiktoken
 
 from churnwise.llm.text import slice_keys
 
@@ -19,6 +21,28 @@ _MAYBE_BLANK = np.zeros(256, dtype=bool)
 _MAYBE_BLANK[[9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _faster(path: str):
+    """The same encoder in ``tiktoken``, which merges by token number; None if the file doesn't number tokens so."""
+    with open(path, encoding="utf-8") as file:
+        stored = json.load(file)
+    vocabulary, merges = stored["model"]["vocab"], stored["model"]["merges"]
+    level = stored.get("pre_tokenizer") or {}
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
+    if (level.get("type") != "ByteLevel" or level.get("add_prefix_space") or not level.get("use_regex", True)
+            or stored.get("normalizer") or any(vocabulary.get(a + b) != 256 + i for i, (a, b) in enumerate(pairs))):
+        return None
+    # Printable characters stand for their own byte, the others for the remaining bytes in order.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in printable}
+    byte |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in printable)}
+    special = {t["content"] for t in stored.get("added_tokens", [])}
+    ranks = {bytes(byte[c] for c in token): n for token, n in vocabulary.items() if token not in special}
+    return tiktoken.Encoding("pieces", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class PieceTokenizer:
     """Ids of texts, equal to those of ``tokenizers`` for a byte-level BPE file without special tokens.
 
@@ -34,6 +58,15 @@ class PieceTokenizer:
         self.lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         for token, number in vocabulary.items():
             self.lengths[number] = len(token)  # each character of a token stands for one byte
+        specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        plain = _faster(path)
+
+        def encode(text: str) -> list[int]:
+            if plain is None or any(t in text for t in specials):
+                return self.tokenizer.encode(text, add_special_tokens=False).ids
+            return plain(text)
+
+        self.encode_text = encode
         self._forget()
 
     def _forget(self) -> None:
@@ -45,7 +78,7 @@ class PieceTokenizer:
         spaced = [i for i, p in enumerate(pieces) if p[:1] == b" "]
         other = [i for i, p in enumerate(pieces) if p[:1] != b" "]
         joined = b"".join(pieces[i] for i in spaced).decode("utf-8", "surrogatepass")
-        ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, dtype=np.uint32)
+        ids = np.array(self.encode_text(joined), dtype=np.uint32)
         ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(pieces[i]) for i in spaced])) + 1
         rest = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch(
             [pieces[i].decode("utf-8", "surrogatepass") for i in other], add_special_tokens=False)]
