@@ -23,6 +23,7 @@ from churnwise.llm.staging import Stage
 BLOCK = 4096
 PIVOTS = 64
 _SMALL = 1 << 16  # pairs of nodes with fewer member pairs are compared directly
+_TINY = 1 << 10  # and with fewer still, many at a time
 _SLACK = 1e-3  # for bounds, which use single precision
 
 
@@ -74,7 +75,22 @@ def linked(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray, np.nd
         for part in np.array_split(left, -(-len(left) * len(right) // (1 << 22))):
             gap = np.sqrt(np.maximum(2 - 2 * (a.light[a.nodes[part, 0]] @ b.light[b.nodes[right, 0]].T), 0))
             spread = a.radii[part][:, None].astype(np.float32) + b.radii[right].astype(np.float32)
-            for i, j in zip(*np.nonzero(gap <= spread + (reach + _SLACK)), strict=True):
+            rows, columns = np.nonzero(gap <= spread + (reach + _SLACK))
+            (s, e), (t, f) = a.nodes[part[rows], :2].T, b.nodes[right[columns], :2].T
+            tiny = (e - s) * (f - t) <= _TINY
+            for some in np.array_split(np.flatnonzero(tiny), len(rows) // 1000 + 1):
+                pairs = (e - s)[some] * (f - t)[some]
+                number = np.arange(pairs.sum()) - np.repeat(np.cumsum(pairs) - pairs, pairs)
+                width = np.repeat((f - t)[some], pairs)
+                x, y = np.repeat(s[some], pairs) + number // width, np.repeat(t[some], pairs) + number % width
+                maybe = np.einsum("ij,ij->i", a.light[x], b.light[y]) >= cosine - _SLACK
+                x, y = x[maybe], y[maybe]
+                close = np.einsum("ij,ij->i", a.vectors[x], b.vectors[y]) >= cosine
+                x, y = x[close], y[close]
+                np.add.at(counts_a, x, 1)
+                np.add.at(counts_b, y, 1)
+                ties += zip(a.ids[x].tolist(), b.ids[y].tolist(), strict=True)
+            for i, j in zip(rows[~tiny], columns[~tiny], strict=True):
                 (s, e, *_), (t, f, *_) = a.nodes[part[i]], b.nodes[right[j]]
                 if gap[i, j] + spread[i, j] < reach - _SLACK:
                     counts_a[s:e] += f - t
