@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 
+_SEED = 16
+
 
 class _Bits:
     """A bit vector that counts the zeros before any place."""
@@ -42,10 +44,14 @@ class FMIndex:
         inside[self.starts + sizes - 1] = False
         self.text[inside] = numbers + 1
         rank = self.text
-        for step in (1, 2, 4, 8, 16):
+        for step in (1, 2, 4, 8, _SEED):
+            if step == _SEED:
+                self.seeds = rank
             following = np.append(rank[step:], np.zeros(step, dtype=np.int64))
             _, rank = np.unique(rank * (int(rank.max()) + 1) + following, return_inverse=True)
         self.places = np.argsort(rank, kind="stable")
+        # Intervals of all patterns of _SEED words, where searches start.
+        self.seed_bounds = np.searchsorted(self.seeds[self.places], np.arange(int(self.seeds.max()) + 2))
         last = self.text[self.places - 1]
         levels = max(int(self.text.max()).bit_length(), 1)
         symbols = np.arange(int(self.text.max()) + 1)
@@ -73,11 +79,12 @@ class FMIndex:
         return both[:len(low)], both[len(low):]
 
     def earlier(self, starts: np.ndarray, length: int) -> np.ndarray:
-        """Whether the ``length`` words at each place of the text also start at an earlier place."""
-        low, high = np.zeros(len(starts), dtype=np.int64), np.full(len(starts), len(self.text), dtype=np.int64)
-        open_ones = np.arange(len(starts))
-        for back in range(length - 1, -1, -1):
-            low, high = self.extend(self.text[starts[open_ones] + back], low, high)
+        """Whether the ``length`` words (16 to 32) at each place of the text also start at an earlier place."""
+        seed = self.seeds[starts + length - _SEED]
+        low, high, open_ones = self.seed_bounds[seed], self.seed_bounds[seed + 1], np.arange(len(starts))
+        for back in range(length - _SEED, -1, -1):
+            if back < length - _SEED:
+                low, high = self.extend(self.text[starts[open_ones] + back], low, high)
             more = high - low > 1  # a pattern found once is only the text's own place
             open_ones, low, high = open_ones[more], low[more], high[more]
         result = np.zeros(len(starts), dtype=bool)
