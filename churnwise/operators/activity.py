@@ -45,23 +45,18 @@ def activity_calendar(usage: DataFrame, crm: DataFrame, snapshots: str = "latest
                       loaded_at=None, days: int = 7) -> DataFrame:
     """One activity row per usage row (repeats and NULL keys kept).
 
-    Plan: the rolling sums are computed on per-company-day aggregates, joined
-    to the company attributes (company-day × company, both small next to the
-    usage rows), and then attached to the usage rows in a single join on
-    (company_id, date).  Usage rows are shuffled once, and a company-day with
-    very many copies is split by adaptive skew-join handling.  Rows with a NULL
-    id or date get no sum and only need the attributes.
+    Plan: usage rows with both keys are shuffled once by company for one range window
+    over day numbers.  Rows with a NULL id or date get no sum and skip the window.
+    Both then take the company attributes in one join.
     """
     usage = usage.select("company_id", "date", "active_users", "events")
     attrs = company_attributes(crm, snapshots)
-    rolled = W.calendar_rolling_sum(usage, days)
-    day_attrs = rolled.join(attrs, "company_id", "left")
-    keyed = usage.where(F.col("company_id").isNotNull() & F.col("date").isNotNull())
-    loose = usage.where(F.col("company_id").isNull() | F.col("date").isNull())
-    keyed_out = keyed.join(day_attrs, ["company_id", "date"], "left")
-    loose_out = (loose.join(attrs, "company_id", "left")
-                 .withColumn("active_users_7d", F.lit(None).cast("bigint")))
-    both = keyed_out.unionByName(loose_out)
+    frame = Window.partitionBy("company_id").orderBy(day_no("date")).rangeBetween(-(days - 1), 0)
+    keyed = (usage.where(F.col("company_id").isNotNull() & F.col("date").isNotNull())
+             .withColumn("active_users_7d", F.sum("active_users").over(frame)))
+    loose = (usage.where(F.col("company_id").isNull() | F.col("date").isNull())
+             .withColumn("active_users_7d", F.lit(None).cast("bigint")))
+    both = keyed.unionByName(loose).join(attrs, "company_id", "left")
     return _finish(both.withColumn("is_churn_risk", W.churn_from_sum()), loaded_at)
 
 

@@ -14,9 +14,8 @@ from churnwise.functions.columns import as_utc_instant, utc_date_of_instant
 from churnwise.operators.projections import with_utc_date
 from churnwise.operators.snapshots import company_latest_snapshot, usage_latest_per_day
 
-# Above this many companies the dimension is joined with a shuffle instead of
-# being broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# A larger company dimension is joined with a shuffle instead of being broadcast to every task.
+BROADCAST_MAX_BYTES = 64 << 20
 
 
 def daily_event_totals(facts: DataFrame) -> DataFrame:
@@ -37,7 +36,10 @@ def distinct_event_totals(facts: DataFrame) -> DataFrame:
 def dedupe_events(facts: DataFrame) -> DataFrame:
     """One row per (company_id, date, event_id): the greatest events (NULL lowest),
     then the latest ingested_at, then the latest event_timestamp."""
-    best = facts.groupBy("company_id", "date", "event_id").agg(
+    # A greatest struct needs sorted input; dealing the rows by key first leaves one sort instead of two.
+    dealt = facts.select("company_id", "date", "event_id", "events", "ingested_at", "event_timestamp").repartition(
+        "company_id", "date", "event_id")
+    best = dealt.groupBy("company_id", "date", "event_id").agg(
         F.max(F.struct("events", "ingested_at", "event_timestamp")).alias("_best"))
     return best.select("event_id", "company_id", "date", "_best.event_timestamp", "_best.events",
                        "_best.ingested_at")
@@ -65,25 +67,26 @@ def events_touched_dates(facts: DataFrame, since, until) -> DataFrame:
                                       F.count_if(late).alias("late_rows"))
 
 
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
-    """Mark ``dim`` for broadcasting only when its row count is proven small.
+def sized_broadcast(dim: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
+    """Mark ``dim`` for broadcasting only when its size is proven small.
 
-    The count is one cheap aggregate over the dimension.  Beyond the bound the
-    join stays a shuffle join (with adaptive skew handling).
+    The bytes of its texts, and 16 for each field of a row, are summed in one cheap
+    aggregate.  Beyond the bound the join stays a shuffle join (with adaptive skew handling).
     """
-    n = dim.count()
-    if n <= max_rows:
+    texts = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in dim.dtypes if kind == "string"), F.lit(0))
+    size = dim.agg(F.sum(texts + 16 * len(dim.columns))).first()[0] or 0
+    if size <= max_bytes:
         return F.broadcast(dim), True
     return dim, False
 
 
 def events_with_company(facts: DataFrame, crm: DataFrame,
-                        max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                        max_broadcast_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Every event row with company_name, country and industry_tag of its company's
     latest CRM snapshot (NULLs when unmatched).  The dimension is broadcast when
     small, so the fact table is not shuffled for the join."""
     dim = company_latest_snapshot(crm).select("company_id", "company_name", "country", "industry_tag")
-    dim, _ = sized_broadcast(dim, max_broadcast_rows)
+    dim, _ = sized_broadcast(dim, max_broadcast_bytes)
     return facts.join(dim, "company_id", "left").select(*facts.columns, "company_name", "country",
                                                         "industry_tag")
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import payloads, quality, rollups
+from churnwise.session import scratch_path
+from churnwise.sinks.files import overwrite_partitions
 from churnwise.sources import tables
 
 HISTORY_START = dt.date(2024, 10, 1)
@@ -78,13 +80,18 @@ def payload_schema_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usage_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Usage staging rows with a NULL company_id or date, with the reason."""
-    return quality.quarantine_usage(tables.usage_daily(spark, root))
+    """Write usage staging rows with a NULL company_id or date, with the reason, to a
+    quarantine table by request day, and return it."""
+    rejected = quality.quarantine_usage(tables.usage_daily(spark, root))
+    target = scratch_path(spark, "quarantine")
+    overwrite_partitions(rejected, target, "ds")
+    return spark.read.schema(rejected.schema).parquet(target).select(*rejected.columns)
 
 
 def quality_alerts(spark: SparkSession, root: str, start=HISTORY_START, end=HISTORY_END,
                    pct: int = 10) -> DataFrame:
-    """Per request day and check: pass or fail and the number of findings.
+    """Write per request day and check whether it passed and the number of findings to an
+    alerts table, and return it.
 
     The landed rows of a day are the staged usage rows of that request day plus
     the records of the raw API responses fetched for it.
@@ -94,4 +101,7 @@ def quality_alerts(spark: SparkSession, root: str, start=HISTORY_START, end=HIST
     landed = (tables.usage_daily(spark, root).select("ds", "company_id", "date")
               .unionByName(records.select("ds", "company_id", "date")))
     findings = payloads.payload_findings(counted)
-    return quality.quality_alerts(spark, landed, findings, start, end, pct)
+    alerts = quality.quality_alerts(spark, landed, findings, start, end, pct)
+    target = scratch_path(spark, "alerts")
+    overwrite_partitions(alerts, target, "ds")
+    return spark.read.schema(alerts.schema).parquet(target).select(*alerts.columns)

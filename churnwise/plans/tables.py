@@ -61,7 +61,7 @@ def events_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(facts.schema).parquet(target).select(*FACT_COLUMNS)
 
 
-def events_clustered_write(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
+def events_clustered_write(spark: SparkSession, root: str, buckets: int = 256) -> DataFrame:
     """Write the event facts bucketed by company_id, sorted by company_id and date, and
     read the table back."""
     facts = tables.fact_events(spark, root)

@@ -8,7 +8,8 @@ no rows, so an empty rerun still replaces the earlier landing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import as_date
@@ -20,15 +21,19 @@ def overwrite_partitions(df: DataFrame, root: str, part_col: str | list[str], fm
     partitions named in ``days`` that ``df`` does not hold.  Other partitions stay.
     ``part_col`` may list several columns; ``days`` then must stay empty.
 
-    ``days`` must list every partition ``df`` may touch plus those to clear; the
-    days ``df`` actually holds are not collected, so the data never passes
-    through the driver.
+    ``df`` is computed once: the days it holds are noted while it is written.  Rows
+    are rebalanced on the partition columns first, so each partition gets few files.
     """
-    writer = (df.write.mode("overwrite").partitionBy(part_col)
-              .option("partitionOverwriteMode", "dynamic").options(**options))
-    writer.format(fmt).save(root)
+    columns = [part_col] if isinstance(part_col, str) else part_col
+    seen = Observation()
+    noted = df.observe(seen, F.collect_set(part_col).alias("days")) if days else df
+    (noted.hint("rebalance", *columns).write.mode("overwrite").partitionBy(columns)
+     .option("partitionOverwriteMode", "dynamic").options(**options).format(fmt).save(root))
     if days:
-        present = {r[0] for r in df.select(part_col).distinct().collect()}
+        try:
+            present = set(seen.get["days"])
+        except Py4JJavaError:  # nothing is noted where the plan is known to be empty beforehand
+            present = set()
         empty = df.sparkSession.createDataFrame([], df.drop(part_col).schema)
         for day in sorted(set(days) - present):
             (empty.write.mode("overwrite").options(**options).format(fmt)
@@ -73,13 +78,13 @@ def write_partitioned(df: DataFrame, root: str, date_col: str = "date", files_pe
      .partitionBy(date_col).parquet(root))
 
 
-def write_clustered(df: DataFrame, table: str, path: str, buckets: int = 64) -> None:
+def write_clustered(df: DataFrame, table: str, path: str, buckets: int = 256) -> None:
     """Write a catalog table bucketed by company_id and sorted by (company_id, date).
 
     Grouping or windowing by company_id (and date) over the table then needs
-    no shuffle.  All rows of one company share a bucket, so a company holding a
-    large share of the rows makes its bucket large; the bucket count does not
-    change that.
+    no shuffle.  Each bucket is one sorted file, written by one task.  All rows of one
+    company share a bucket, so a company holding a large share of the rows makes its
+    bucket large; the bucket count does not change that.
     """
-    (df.write.mode("overwrite").format("parquet").option("path", path)
+    (df.repartition(buckets, "company_id").write.mode("overwrite").format("parquet").option("path", path)
      .bucketBy(buckets, "company_id").sortBy("company_id", "date").saveAsTable(table))

@@ -16,15 +16,22 @@ from churnwise.functions.columns import key_violations
 from churnwise.session import remove_scratch, scratch_path
 from churnwise.sinks.files import overwrite_partitions
 
-SAMPLE_KEYS = 20
-
 
 class KeyViolationError(ValueError):
-    """A batch was refused because keys are NULL, repeated, or already in the target."""
+    """A batch was refused because keys are NULL, repeated, or already in the target.
+
+    ``violations`` is a table of all offending keys; the message shows one of them.
+    """
+
+    def __init__(self, message: str, violations: DataFrame, example: tuple):
+        super().__init__(f"{message}; e.g. {example}")
+        self.violations = violations
+
 
-    def __init__(self, message: str, keys: list):
-        super().__init__(f"{message}; e.g. {keys}")
-        self.keys = keys
+def _refuse_any(violations: DataFrame, message: str) -> None:
+    example = violations.first()
+    if example is not None:
+        raise KeyViolationError(message, violations, tuple(example))
 
 
 def table_exists(spark: SparkSession, root: str) -> bool:
@@ -43,10 +50,7 @@ def read_keyed(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
 
 def check_batch_keys(batch: DataFrame, key: list[str]) -> None:
     """Raise :class:`KeyViolationError` when a key of the batch is NULL or repeated."""
-    bad = key_violations(batch, key).limit(SAMPLE_KEYS).collect()
-    if bad:
-        raise KeyViolationError("batch has NULL or repeated keys",
-                                [tuple(r[k] for k in key) + (r["rows"],) for r in bad])
+    _refuse_any(key_violations(batch, key), "batch has NULL or repeated keys")
 
 
 def insert_rows(batch: DataFrame, root: str, key: list[str], part_col: str, schema: StructType) -> None:
@@ -57,30 +61,33 @@ def insert_rows(batch: DataFrame, root: str, key: list[str], part_col: str, sche
     check_batch_keys(batch, key)
     touched = [r[0] for r in batch.select(part_col).distinct().collect()]
     target = read_keyed(spark, root, schema).where(F.col(part_col).isin(touched))
-    clash = target.select(*key).join(batch.select(*key), key, "left_semi").limit(SAMPLE_KEYS).collect()
-    if clash:
-        raise KeyViolationError("keys already present in the target", [tuple(r) for r in clash])
-    batch.select(*schema.fieldNames()).write.mode("append").partitionBy(part_col).parquet(root)
+    _refuse_any(target.select(*key).join(batch.select(*key), key, "left_semi"), "keys already present in the target")
+    batch.select(*schema.fieldNames()).hint("rebalance", part_col).write.mode("append").partitionBy(part_col).parquet(root)
 
 
 def upsert_rows(batch: DataFrame, root: str, key: list[str], part_col: str, schema: StructType) -> None:
     """Merge ``batch`` into the table at ``root``: per key the batch row wins, and rows
     of other keys stay unchanged.  Only the ``part_col`` partitions the batch
-    touches are rewritten, so merging the same batch again changes nothing.
+    touches are rewritten, so merging the same batch again changes nothing.  The batch
+    is computed once, into the shared checkpoint folder.
     """
     spark = batch.sparkSession
+    ready = scratch_path(spark, "upsert-batch")
+    batch.select(*schema.fieldNames()).write.parquet(ready)
+    batch = spark.read.schema(schema).parquet(ready)
     check_batch_keys(batch, key)
-    batch = batch.select(*schema.fieldNames())
     touched = [r[0] for r in batch.select(part_col).distinct().collect()]
     if not touched:
+        remove_scratch(spark, ready)
         return
     old = read_keyed(spark, root, schema).where(F.col(part_col).isin(touched))
     merged = old.join(batch.select(*key), key, "left_anti").unionByName(batch)
     staged = scratch_path(spark, "upsert")
-    merged.write.partitionBy(part_col).parquet(staged)
+    merged.write.parquet(staged)
     swapped = spark.read.schema(schema).parquet(staged).select(*schema.fieldNames())
     overwrite_partitions(swapped, root, part_col)
     remove_scratch(spark, staged)
+    remove_scratch(spark, ready)
 
 
 def replace_dates(rows: DataFrame, root: str, part_col: str, days, schema: StructType) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import as_date
+from churnwise.functions.payload import is_json_object, single_json
 from churnwise.schemas import CRM_FILE_SCHEMA, USAGE_COLUMNS, USAGE_RECORD_SCHEMA, USAGE_SCHEMA
 
 DAY_IN_NAME = r"(\d{4}-\d{2}-\d{2})"
@@ -25,12 +26,16 @@ def read_crm_csv(spark: SparkSession, folder: str, start=None, end=None) -> Data
     differs fails the read.  ``load_date`` comes from the file name and only
     files dated ``start`` to ``end`` are kept.  Text is read as stored (blanks,
     case and non-ASCII letters kept); ``last_contact_at`` is wall-clock time.
-    CSV files are split across tasks, so a large snapshot is read in parallel.
+    Fields are quoted where needed, with quotes inside doubled; an empty field is NULL
+    and ``""`` an empty text.  Quoted texts may hold line breaks, so each file is one task.
     """
     rows = (spark.read.schema(CRM_FILE_SCHEMA)
             .option("header", True)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
+            .option("escape", '"')
+            .option("multiLine", True)
+            .option("nullValue", "\u0000")
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
             .option("pathGlobFilter", "crm_*.csv")
             .csv(folder))
@@ -53,18 +58,19 @@ def read_usage_json_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """Usage staging rows from ``<folder>/usage_<ds>.json`` files, each one JSON array
     of records with company_id, date, active_users and events.
 
-    ``ds`` comes from the file name.  A file that is not a JSON array (an
-    object, other JSON, or broken text) fails the load; an empty array gives no
-    rows.  Each file is one task, as with any multi-line JSON file.
+    ``ds`` comes from the file name.  A file that is not a JSON array of objects (an
+    object, other JSON or elements, text after the array, or broken text) fails the
+    load; an empty array gives no rows.  Each file is one task, as with any multi-line JSON file.
     """
     files = (spark.read.option("pathGlobFilter", "usage_*.json")
              .text(folder, wholetext=True).select("value", day_from_file_name("usage_", ".json").alias("ds"),
                                   F.col("_metadata.file_name").alias("_file")))
     parsed = F.from_json(F.col("value"), "array<string>")
+    elements = F.try_variant_get(single_json(F.col("value")), "$", "array<variant>")
     checked = files.select(
         "ds",
-        F.when(parsed.isNull() | ~F.ltrim(F.col("value")).startswith("["),
-               F.raise_error(F.concat(F.lit("usage file is not a JSON array: "), F.col("_file"))))
+        F.when(elements.isNull() | F.exists(elements, lambda e: ~is_json_object(e)),
+               F.raise_error(F.concat(F.lit("usage file is not a JSON array of records: "), F.col("_file"))))
         .otherwise(parsed).alias("_elements"))
     records = checked.select("ds", F.explode("_elements").alias("_el"))
     typed = records.select("ds", F.from_json(F.col("_el"), USAGE_RECORD_SCHEMA,

@@ -15,6 +15,8 @@ The network call itself is a *transport*: a picklable callable
 from __future__ import annotations
 
 import datetime as dt
+import email.utils
+import http.client
 import json
 import time
 import urllib.error
@@ -56,13 +58,18 @@ class HttpTransport:
 
 
 def retry_after_seconds(header: str | None, body: str | None) -> float | None:
-    """The wait a rate-limited answer asks for: its ``Retry-After`` header in seconds,
-    else a numeric ``retry_after`` in its JSON body, else None."""
+    """The wait a rate-limited answer asks for: its ``Retry-After`` header, given in
+    seconds or as a date, else a numeric ``retry_after`` in its JSON body, else None."""
     if header:
         try:
             return float(header)
         except ValueError:
             pass
+        try:
+            until = email.utils.parsedate_to_datetime(header)
+            return max((until - dt.datetime.now(until.tzinfo)).total_seconds(), 0.0)
+        except ValueError:
+            pass
     try:
         value = json.loads(body).get("retry_after") if body else None
     except (ValueError, AttributeError):
@@ -82,15 +89,22 @@ def is_last_page(body: str | None) -> bool:
 def fetch_day(transport: Transport, shard: str, day: dt.date, token: str, max_attempts: int = 5,
               max_wait_seconds: float = 60.0) -> Iterator[tuple[str, dt.date, int, str]]:
     """Yield ``(shard, day, page, body)`` for each page of one shard and day, the last
-    page included.  Raise :class:`FetchError` when a page never answers 200."""
+    page included.  Raise :class:`FetchError` when a page never answers 200.
+
+    Timeouts and connection errors are retried like failed answers.  A wait that the
+    API asks for is kept in full; ``max_wait_seconds`` bounds only the fetcher's own.
+    """
     page = 1
     while True:
         for attempt in range(max_attempts):
-            status, body, retry_after = transport(shard, day, page, token)
+            try:
+                status, body, retry_after = transport(shard, day, page, token)
+            except (OSError, http.client.HTTPException) as failed:
+                status, body, retry_after = type(failed).__name__, None, None
             if status == 200:
                 break
-            wait = retry_after if retry_after is not None else 2.0 ** attempt
-            time.sleep(min(wait, max_wait_seconds))
+            if attempt + 1 < max_attempts:
+                time.sleep(min(2.0 ** attempt, max_wait_seconds) if retry_after is None else retry_after)
         else:
             raise FetchError(f"shard {shard} day {day} page {page}: no successful answer "
                              f"after {max_attempts} attempts (last status {status})")

@@ -62,6 +62,18 @@ def company_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("company_id"), F.lit(buckets)).cast("int")
 
 
+def settled_buckets(spark, state_root: str, buckets: int) -> int:
+    """The bucket count of the state table at ``state_root``: ``buckets`` for a new one.
+
+    It is stored beside the data when the table is created and holds for its lifetime,
+    since a company-day must stay in one bucket.
+    """
+    settings = f"{state_root.rstrip('/')}/_settings"
+    if not keyed.table_exists(spark, settings):
+        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.parquet(settings)
+    return spark.read.schema("buckets int").parquet(settings).first()["buckets"]
+
+
 def merge_event_batch(batch: DataFrame, state_root: str, rollup_root: str,
                       buckets: int = DEFAULT_BUCKETS) -> list:
     """Fold one batch of fact rows into the state and rollup tables; return the touched
@@ -71,6 +83,7 @@ def merge_event_batch(batch: DataFrame, state_root: str, rollup_root: str,
     rewrite only the buckets of their companies on their dates, not whole days.
     """
     spark = batch.sparkSession
+    buckets = settled_buckets(spark, state_root, buckets)
     per_event = greatest_per_event(batch).withColumn("bucket", company_bucket(buckets)).persist()
     try:
         touched = [(r["date"], r["bucket"]) for r in per_event.select("date", "bucket").distinct().collect()]
@@ -84,7 +97,7 @@ def merge_event_batch(batch: DataFrame, state_root: str, rollup_root: str,
         merged = greatest_per_event(old.drop("bucket").unionByName(per_event.drop("bucket"))).withColumn(
             "bucket", company_bucket(buckets))
         staged = scratch_path(spark, "event-state")
-        merged.write.partitionBy("date", "bucket").parquet(staged)
+        merged.hint("rebalance", "date", "bucket").write.partitionBy("date", "bucket").parquet(staged)
         state = read_partitioned(spark, staged, STATE_SCHEMA)
         overwrite_partitions(state, state_root, ["date", "bucket"])
         totals = (read_partitioned(spark, staged, STATE_SCHEMA).groupBy("company_id", "date", "bucket")
@@ -109,7 +122,8 @@ def start_event_rollup(facts: DataFrame, state_root: str, rollup_root: str, chec
     """Start the streaming rollup of ``facts`` (a streaming DataFrame of event fact rows).
 
     ``available_now`` processes everything present and stops (a scheduled
-    catch-up run); otherwise the query runs every ``trigger_seconds``.
+    catch-up run); otherwise the query runs every ``trigger_seconds``.  ``buckets``
+    counts only for a new state table; later runs keep the table's own number.
     """
     rows = facts.select("company_id", "date", "event_id", "events")
     writer = (rows.writeStream

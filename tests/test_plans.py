@@ -47,12 +47,13 @@ def test_company_dimension_is_broadcast_to_the_events(no_adaptive, capsys):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_activity_has_one_window_over_company_days(no_adaptive, capsys):
+def test_activity_has_one_usage_shuffle_and_no_self_join(no_adaptive, capsys):
     plan = plan_of(activity.company_daily_activity(no_adaptive, f"{data_root()}/sf0.01"), capsys)
     header = plan.split("\n\n", 1)[0]
     assert header.count("Window") == 1
-    window_input = header.split("Window", 1)[1]
-    assert "HashAggregate" in window_input
+    assert header.count("Join") == 1  # with the company attributes
+    window_input = header.split("Window", 1)[1].split("Filter", 1)[0]
+    assert window_input.count("Exchange") == 1 and "Join" not in window_input
 
 
 @pytest.mark.parametrize("job", [
