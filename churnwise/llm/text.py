@@ -150,7 +150,7 @@ def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.searchsorted(owners, np.arange(len(counts) + 1))
 
 
-def slices(texts: Sequence[str | None], max_chars: int = 1 << 21) -> Iterator[slice]:
+def slices(texts: Sequence[str | None], max_chars: int = 1 << 19) -> Iterator[slice]:
     """Split a batch into runs of rows of bounded total length; a longer text gets a run of its own."""
     start, total = 0, 0
     for i, t in enumerate(texts):

@@ -49,7 +49,7 @@ class PieceTokenizer:
     The pieces seen are kept, at most about ``keep`` of them.
     """
 
-    def __init__(self, path: str, keep: int = 1_000_000):
+    def __init__(self, path: str, keep: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
