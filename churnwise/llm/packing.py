@@ -68,7 +68,7 @@ def _tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         _tokenizers[tokenizer] = pieces
         for batch in batches:
             texts = batch["text"].tolist()
-            for rows in slices(texts):
+            for rows in slices(texts, 1 << 20):
                 ids, bounds = pieces.encode(texts[rows])
                 end = np.array([end_id], dtype="<u4").tobytes()
                 raw = ids.astype("<u4").tobytes()
