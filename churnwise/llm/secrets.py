@@ -95,7 +95,10 @@ def train_forest(findings: DataFrame, *, trees: int = 40, depth: int = 8, seed:
 
 
 def score_findings(findings: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
-    """The findings with score, the forest's probability that each is a real secret."""
+    """The findings with score, the forest's probability that each is a real secret.
+
+    It is 0 for all if none of the findings that the forest learned from was one.
+    """
     scored = model.transform(findings.withColumn("vector", array_to_vector("features")).drop("features")
                              .withColumnRenamed("vector", "features"))
-    return scored.select("doc_id", "start", "value", vector_to_array("probability")[1].alias("score"))
+    return scored.select("doc_id", "start", "value", F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)).alias("score"))
