@@ -20,6 +20,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.llm.staging import Stage
+
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}")
 _WORD = re.compile(r"[A-Za-z]+")
 _NEIGHBOURS = 32
@@ -102,3 +104,19 @@ def score_findings(findings: DataFrame, model: RandomForestClassificationModel)
     scored = model.transform(findings.withColumn("vector", array_to_vector("features")).drop("features")
                              .withColumnRenamed("vector", "features"))
     return scored.select("doc_id", "start", "value", F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)).alias("score"))
+
+
+def find_secrets(documents: DataFrame, reviewed: DataFrame, *, path: str = "source") -> DataFrame:
+    """Candidates of all documents with score, learned from the documents that were reviewed.
+
+    ``reviewed`` has doc_id and secrets, an array of the real secrets in that document;
+    its other candidates are false alarms.  Returns doc_id, start, value and score, which
+    is null for all if no reviewed document holds a candidate.
+    """
+    stage = Stage(documents.sparkSession, "secrets")
+    found = stage.write("findings", find_candidates(documents, common_words(documents), path=path))
+    labelled = stage.write("labelled", found.join(reviewed.select("doc_id", "secrets"), "doc_id").select(
+        "features", F.coalesce(F.array_contains("secrets", F.col("value")), F.lit(False)).cast("int").alias("secret")))
+    if labelled.isEmpty():
+        return found.select("doc_id", "start", "value", F.lit(None).cast("double").alias("score"))
+    return score_findings(found, train_forest(labelled))

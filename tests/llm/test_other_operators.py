@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.cover_tree import similar_vectors
 from churnwise.llm.revisits import canonical_url, resolve_revisits
-from churnwise.llm.secrets import find_candidates, score_findings, train_forest
+from churnwise.llm.secrets import find_candidates, find_secrets, score_findings, train_forest
 
 
 def test_vector_links(spark):
@@ -66,3 +66,9 @@ def test_findings_of_unseen_documents(spark):
     model = train_forest(labelled.where("doc_id < 150"), trees=10)
     scored = score_findings(found.where("doc_id >= 150"), model).collect()
     assert len(scored) == 150 and all((r["score"] > 0.5) == (r["doc_id"] % 3 == 0) for r in scored)
+    reviewed = docs.where("doc_id < 150").select("doc_id", F.when(F.col("doc_id") % 3 == 0, F.array(
+        F.sha1(F.col("doc_id").cast("string").cast("binary")))).alias("secrets"))
+    scored = find_secrets(docs, reviewed).where("doc_id >= 150").collect()
+    assert len(scored) == 150 and all((r["score"] > 0.5) == (r["doc_id"] % 3 == 0) for r in scored)
+    assert {r["score"] for r in find_secrets(docs, reviewed.limit(0)).collect()} == {None}
+    assert find_secrets(docs.limit(0), reviewed).count() == 0
