@@ -150,3 +150,18 @@ def churn_risk_runs(activity: DataFrame) -> DataFrame:
                                                    F.max("activity_date").alias("run_end"),
                                                    F.count(F.lit(1)).alias("days"))
     return runs.select("company_id", "run_start", "run_end", "days")
+
+
+def churn_by_industry(idle: DataFrame, crm: DataFrame) -> DataFrame:
+    """Companies at churn risk per day and industry, with those that became so that day and those that recovered.
+
+    ``idle`` has one row per company and day without gaps, as ``idle_days_table`` gives it.
+    """
+    before = F.coalesce(F.lag("is_churn_risk").over(Window.partitionBy("company_id").orderBy("date")), F.lit(False))
+    industries = company_latest_snapshot(crm).select("company_id", "industry_tag")
+    risk = F.col("is_churn_risk")
+    return (idle.select("company_id", "date", "is_churn_risk", before.alias("_before"))
+            .join(industries, "company_id", "left").groupBy("date", "industry_tag")
+            .agg(F.count("*").alias("companies"), F.count_if(risk).alias("at_risk"),
+                 F.count_if(risk & ~F.col("_before")).alias("newly_at_risk"),
+                 F.count_if(~risk & F.col("_before")).alias("recovered")))

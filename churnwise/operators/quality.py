@@ -143,3 +143,25 @@ def quality_alerts(spark: SparkSession, landed: DataFrame, payload_findings: Dat
     n = F.col("n").cast("bigint")
     return allchecks.select("ds", "check_name", F.when(n > 0, F.lit("fail")).otherwise(F.lit("pass"))
                             .alias("status"), n.alias("n_findings"))
+
+
+def company_id_gaps(crm: DataFrame, usage: DataFrame, facts: DataFrame) -> DataFrame:
+    """Company ids absent from at least one of the three sources, with their row count in each.
+
+    ``crm_match`` is the CRM id that an id absent from the CRM equals but for outer blanks
+    and the case of A to Z: the first such id, NULL if there is none.
+    """
+    ids = None
+    for rows, name in ((crm, "crm_rows"), (usage, "usage_rows"), (facts, "event_rows")):
+        counted = rows.where(F.col("company_id").isNotNull()).groupBy("company_id").agg(F.count("*").alias(name))
+        ids = counted if ids is None else ids.join(counted, "company_id", "full")
+    ids = ids.na.fill(0, ["crm_rows", "usage_rows", "event_rows"])
+
+    def plain(name: str) -> F.Column:
+        return F.translate(F.trim(name), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+    known = (crm.where(F.col("company_id").isNotNull()).groupBy(plain("company_id").alias("_plain"))
+             .agg(F.min("company_id").alias("crm_match")))
+    gaps = ids.where(F.least("crm_rows", "usage_rows", "event_rows") == 0)
+    return (gaps.join(known, (plain("company_id") == F.col("_plain")) & (F.col("crm_rows") == 0), "left")
+            .select("company_id", "crm_rows", "usage_rows", "event_rows", "crm_match"))

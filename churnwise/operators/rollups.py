@@ -143,3 +143,23 @@ def activity_trend(usage: DataFrame, grain: str = "week") -> DataFrame:
     out = per.select("company_id", "period_start", "user_days", "events", "active_days",
                      prev_users.alias("prev_user_days"), prev_events.alias("prev_events"))
     return out.withColumn("user_days_change", F.col("user_days") - F.col("prev_user_days"))
+
+
+def late_event_effect(facts: DataFrame) -> DataFrame:
+    """Per date, de-duplicated event totals as its daily run saw them against those with all late rows.
+
+    The run of a date starts at the first midnight UTC after the date has ended in New
+    York, two days after it.  A company counts as changed when its total differs, a
+    missing total being NULL.
+    """
+    run = F.timestamp_seconds((F.unix_date("date").cast("long") + 2) * 86400)
+    in_time = F.col("ingested_at") < run
+    per_event = facts.groupBy("company_id", "date", "event_id").agg(
+        F.max(F.when(in_time, F.col("events"))).alias("at_run"), F.max("events").alias("final"),
+        F.count_if(~in_time).alias("late_rows"))
+    per_company = per_event.groupBy("company_id", "date").agg(
+        F.sum("at_run").alias("at_run"), F.sum("final").alias("final"), F.sum("late_rows").alias("late_rows"))
+    return per_company.groupBy("date").agg(
+        F.coalesce(F.sum("at_run"), F.lit(0)).alias("events_at_run"),
+        F.coalesce(F.sum("final"), F.lit(0)).alias("events_final"), F.sum("late_rows").alias("late_rows"),
+        F.count_if(~F.col("at_run").eqNullSafe(F.col("final"))).alias("companies_changed"))

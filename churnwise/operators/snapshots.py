@@ -56,3 +56,25 @@ def usage_late_corrections(usage: DataFrame) -> DataFrame:
     same = (F.col("active_users").eqNullSafe(F.col("prev_active_users"))
             & F.col("events").eqNullSafe(F.col("prev_events")))
     return paired.where(F.col("prev_ds").isNotNull() & ~same)
+
+
+def company_history(crm: DataFrame) -> DataFrame:
+    """One row per period in which a company's name, country and industry stayed the same.
+
+    Periods follow the CRM loads in order; a load without the company ends none.
+    ``valid_to`` is the start of the next period, NULL for the last one, and ``loads``
+    the number of loads in the period.
+    """
+    in_order = Window.partitionBy("company_id").orderBy("load_date")
+    attributes = ["name", "country", "industry_tag"]
+    loads = crm_snapshot_dedup(crm).select(
+        "company_id", *attributes, "load_date", F.row_number().over(in_order).alias("_load"),
+        F.count("*").over(Window.partitionBy("company_id")).alias("_loads"),
+        F.lag(F.struct(*attributes)).over(in_order).alias("_before"))
+    same = F.col("_before").isNotNull()
+    for name in attributes:
+        same &= F.col(name).eqNullSafe(F.col(f"_before.{name}"))
+    return loads.where(~same).select(
+        "company_id", F.col("name").alias("company_name"), "country", "industry_tag",
+        F.col("load_date").alias("valid_from"), F.lead("load_date").over(in_order).alias("valid_to"),
+        (F.coalesce(F.lead("_load").over(in_order), F.col("_loads") + 1) - F.col("_load")).alias("loads"))

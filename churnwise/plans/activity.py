@@ -136,3 +136,13 @@ def weekly_activity_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_activity_trend(spark: SparkSession, root: str) -> DataFrame:
     return rollups.activity_trend(tables.usage_daily(spark, root), "month")
+
+
+def company_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which each company's CRM attributes stayed the same."""
+    return snapshots.company_history(tables.crm_daily(spark, root))
+
+
+def churn_by_industry(spark: SparkSession, root: str, end=RUN_END, days: int = 7) -> DataFrame:
+    """Companies at churn risk, newly at risk and recovered, per day and industry."""
+    return A.churn_by_industry(churn_inactive_days(spark, root, end, days), tables.crm_daily(spark, root))

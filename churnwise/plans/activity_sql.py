@@ -241,3 +241,30 @@ FROM per p LEFT JOIN per q ON q.company_id = p.company_id AND q.period_start = {
 WEEKLY_ACTIVITY_TREND = _trend("CAST(date_trunc('week', date) AS DATE)", "CAST(p.period_start - 7 AS DATE)")
 MONTHLY_ACTIVITY_TREND = _trend("CAST(date_trunc('month', date) AS DATE)",
                                 "CAST(p.period_start - INTERVAL 1 MONTH AS DATE)")
+
+COMPANY_HISTORY = f"""
+WITH loads AS ({CRM_SNAPSHOT_DEDUP}),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY load_date)
+              - row_number() OVER (PARTITION BY company_id, name, country, industry_tag ORDER BY load_date) AS run
+    FROM loads),
+periods AS (
+    SELECT company_id, name AS company_name, country, industry_tag, min(load_date) AS valid_from,
+           count(*) AS loads
+    FROM numbered GROUP BY company_id, name, country, industry_tag, run)
+SELECT company_id, company_name, country, industry_tag, valid_from,
+       lead(valid_from) OVER (PARTITION BY company_id ORDER BY valid_from) AS valid_to, loads
+FROM periods
+"""
+
+CHURN_BY_INDUSTRY = f"""
+WITH {LATEST_SNAPSHOT_CTE}, idle AS ({CHURN_INACTIVE_DAYS}),
+changes AS (
+    SELECT i.date, l.industry_tag, i.is_churn_risk AS risk, coalesce(p.is_churn_risk, false) AS before
+    FROM idle i LEFT JOIN idle p ON p.company_id = i.company_id AND p.date = i.date - 1
+    LEFT JOIN latest l ON l.company_id = i.company_id)
+SELECT date, industry_tag, count(*) AS companies, count(*) FILTER (WHERE risk) AS at_risk,
+       count(*) FILTER (WHERE risk AND NOT before) AS newly_at_risk,
+       count(*) FILTER (WHERE before AND NOT risk) AS recovered
+FROM changes GROUP BY date, industry_tag
+"""

@@ -63,3 +63,8 @@ def events_touched_dates(spark: SparkSession, root: str,
                          until=dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Event dates of rows ingested in ``[since, until)``, with late-row counts."""
     return rollups.events_touched_dates(tables.fact_events(spark, root), since, until)
+
+
+def late_event_effect(spark: SparkSession, root: str) -> DataFrame:
+    """What a rollup of only the run date misses, per date."""
+    return rollups.late_event_effect(tables.fact_events(spark, root))

@@ -91,3 +91,22 @@ FROM fact_events
 WHERE ingested_at >= TIMESTAMPTZ '2025-03-01 00:00:00+00' AND ingested_at < TIMESTAMPTZ '2025-04-01 00:00:00+00'
 GROUP BY date
 """
+
+LATE_EVENT_EFFECT = """
+WITH facts AS (
+    SELECT *, ingested_at < timezone('UTC', CAST(date + 2 AS TIMESTAMP)) AS in_time FROM fact_events),
+final AS (
+    SELECT company_id, date, sum(events) AS total
+    FROM (SELECT company_id, date, event_id, max(events) AS events FROM facts GROUP BY ALL) GROUP BY ALL),
+at_run AS (
+    SELECT company_id, date, sum(events) AS total
+    FROM (SELECT company_id, date, event_id, max(events) AS events FROM facts WHERE in_time GROUP BY ALL)
+    GROUP BY ALL),
+late AS (SELECT date, count(*) FILTER (WHERE NOT in_time) AS late_rows FROM facts GROUP BY date)
+SELECT f.date, CAST(coalesce(sum(r.total), 0) AS BIGINT) AS events_at_run,
+       CAST(coalesce(sum(f.total), 0) AS BIGINT) AS events_final, any_value(l.late_rows) AS late_rows,
+       count(*) FILTER (WHERE f.total IS DISTINCT FROM r.total) AS companies_changed
+FROM final f LEFT JOIN at_run r ON r.date = f.date AND r.company_id IS NOT DISTINCT FROM f.company_id
+JOIN late l ON l.date = f.date
+GROUP BY f.date
+"""

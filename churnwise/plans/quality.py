@@ -105,3 +105,9 @@ def quality_alerts(spark: SparkSession, root: str, start=HISTORY_START, end=HIST
     target = scratch_path(spark, "alerts")
     overwrite_partitions(alerts, target, "ds")
     return spark.read.schema(alerts.schema).parquet(target).select(*alerts.columns)
+
+
+def company_id_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Company ids missing from the CRM, usage or event data."""
+    return quality.company_id_gaps(tables.crm_daily(spark, root), tables.usage_daily(spark, root),
+                                   tables.fact_events(spark, root))

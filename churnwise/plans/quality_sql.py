@@ -186,3 +186,20 @@ SELECT ds, check_name, CASE WHEN n > 0 THEN 'fail' ELSE 'pass' END AS status,
        CAST(n AS BIGINT) AS n_findings
 FROM checks
 """
+
+COMPANY_ID_GAPS = """
+WITH ids AS (
+    SELECT company_id, 'crm' AS source FROM crm_daily UNION ALL SELECT company_id, 'usage' FROM usage_daily
+    UNION ALL SELECT company_id, 'events' FROM fact_events),
+counted AS (
+    SELECT company_id, count(*) FILTER (WHERE source = 'crm') AS crm_rows,
+           count(*) FILTER (WHERE source = 'usage') AS usage_rows,
+           count(*) FILTER (WHERE source = 'events') AS event_rows,
+           translate(trim(company_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS plain
+    FROM ids WHERE company_id IS NOT NULL GROUP BY company_id)
+SELECT g.company_id, g.crm_rows, g.usage_rows, g.event_rows,
+       min(c.company_id) FILTER (WHERE g.crm_rows = 0) AS crm_match
+FROM counted g LEFT JOIN counted c ON c.plain = g.plain AND c.crm_rows > 0
+WHERE least(g.crm_rows, g.usage_rows, g.event_rows) = 0
+GROUP BY g.company_id, g.crm_rows, g.usage_rows, g.event_rows
+"""

@@ -70,6 +70,10 @@ PAIRS = {
     "upsert_activity": (tables.upsert_activity, tables_sql.UPSERT_ACTIVITY),
     "events_daily_refresh": (tables.events_daily_refresh, tables_sql.EVENTS_DAILY_REFRESH),
     "events_daily_backfill": (tables.events_daily_backfill, tables_sql.EVENTS_DAILY_BACKFILL),
+    "company_history": (activity.company_history, activity_sql.COMPANY_HISTORY),
+    "churn_by_industry": (activity.churn_by_industry, activity_sql.CHURN_BY_INDUSTRY),
+    "company_id_gaps": (quality.company_id_gaps, quality_sql.COMPANY_ID_GAPS),
+    "late_event_effect": (events.late_event_effect, events_sql.LATE_EVENT_EFFECT),
 }
 
 
