@@ -61,7 +61,7 @@ def curve_keys(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """doc_id, key and ids (little-endian unsigned 32-bit numbers, with the end id) of each document."""
+    """doc_id, key, ids (little-endian unsigned numbers, with the end id) and their width in bytes, 2 where all fit."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = _tokenizers.setdefault(tokenizer, None) or PieceTokenizer(tokenizer)
@@ -70,13 +70,14 @@ def _tokenized(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
             texts = batch["text"].tolist()
             for rows in slices(texts, 1 << 20):
                 ids, bounds = pieces.encode(texts[rows])
-                end = np.array([end_id], dtype="<u4").tobytes()
-                raw = ids.astype("<u4").tobytes()
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[rows], "key": curve_keys(ids, bounds),
-                                    "ids": [raw[4 * a:4 * b] + end for a, b in zip(bounds[:-1], bounds[1:], strict=True)]})
+                width = 2 if max(int(ids.max(initial=0)), end_id) < 1 << 16 else 4
+                end = np.array([end_id], dtype=f"<u{width}").tobytes()
+                raw, at = ids.astype(f"<u{width}").tobytes(), (width * bounds).tolist()
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[rows], "key": curve_keys(ids, bounds), "width": width,
+                                    "ids": [raw[a:b] + end for a, b in zip(at[:-1], at[1:], strict=True)]})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, key long, ids binary")
+    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, key long, width int, ids binary")
 
 
 def pack_documents(documents: DataFrame, *, tokenizer: str | None = None, length: int = 2048,
@@ -110,7 +111,9 @@ def pack_documents(documents: DataFrame, *, tokenizer: str | None = None, length
         names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
         for batch in batches:
             out = []
-            for doc, ids in zip(batch["doc_id"].tolist(), batch["ids"], strict=True):
+            for doc, width, ids in zip(batch["doc_id"].tolist(), batch["width"].tolist(), batch["ids"], strict=True):
+                if width == 2:
+                    ids = np.frombuffer(ids, dtype="<u2").astype("<u4").tobytes()
                 start, total = 0, len(ids) // 4
                 while start < total:
                     size = min(total - start, length - filled)

@@ -117,8 +117,11 @@ class PieceTokenizer:
         names = keys.tolist()
         places = [self.seen.get(k) for k in names]
         if new := [i for i, p in enumerate(places) if p is None]:
-            self._learn([names[i] for i in new], [joined[starts[first[i]]:stops[first[i]]] for i in new])
-            places = [self.seen[k] for k in names]
+            at = first[new]
+            self._learn([names[i] for i in new],
+                        [joined[a:b] for a, b in zip(starts[at].tolist(), stops[at].tolist(), strict=True)])
+            for i in new:
+                places[i] = self.seen[names[i]]
         of = np.array(places, dtype=np.int64)[piece]
         counts = self.counts[of]
         total = np.cumsum(counts)
