@@ -22,7 +22,7 @@ from churnwise.plans.activity import LOADED_AT
 from churnwise.schemas import (ACTIVITY_KEY, ACTIVITY_SCHEMA, FACT_COLUMNS, ROLLUP_SCHEMA, USAGE_COLUMNS,
                                USAGE_SCHEMA)
 from churnwise.session import scratch_path
-from churnwise.sinks import files, keyed
+from churnwise.sinks import catalog, files, keyed
 from churnwise.sources import files as landed_files
 from churnwise.sources import tables
 
@@ -148,3 +148,53 @@ def events_daily_backfill(spark: SparkSession, root: str,
     backfill_events_daily(facts.where(F.col("ingested_at") < F.lit(as_utc_instant(cutoff))), target)
     backfill_events_daily(facts, target)
     return keyed.read_keyed(spark, target, ROLLUP_SCHEMA)
+
+
+def rebuild_activity_months(usage: DataFrame, crm: DataFrame, target: str, first=None, last=None,
+                            loaded_at=None) -> None:
+    """Rebuild the activity table one month at a time, from the month of ``first`` to that of ``last``.
+
+    ``usage`` holds one row per company-day; without ``first`` and ``last`` its earliest and
+    latest date count.  Each month reads its own usage and that of the six days before it,
+    and replaces all that the table held for the month.  Other months stay as they are, so
+    a stopped rebuild can go on from any month.
+    """
+    if first is None or last is None:
+        earliest, latest = usage.agg(F.min("date"), F.max("date")).first()
+        first, last = first or earliest, last or latest
+        if first is None or last is None:
+            return
+    month, last = as_date(first).replace(day=1), as_date(last)
+    while month <= last:
+        following = (month + dt.timedelta(days=31)).replace(day=1)
+        days = [month + dt.timedelta(days=i) for i in range((following - month).days)]
+        keyed.replace_dates(A.activity_for_dates(usage, crm, days[0], days[-1], loaded_at), target,
+                            "activity_date", days, ACTIVITY_SCHEMA)
+        month = following
+
+
+def activity_table_backfill_by_month(spark: SparkSession, root: str, first_month=None, last_month=None,
+                                     loaded_at=LOADED_AT) -> DataFrame:
+    """Stage stored usage and the records of the raw API responses by date, rebuild the
+    activity table month by month, and return it."""
+    records = payloads.usage_records(tables.usage_responses(spark, root)).select(*USAGE_COLUMNS)
+    usage = tables.usage_daily(spark, root).select(*USAGE_COLUMNS).unionByName(records)
+    staging, target = scratch_path(spark, "usage-by-date"), scratch_path(spark, "activity")
+    files.write_partitioned(snapshots.usage_latest_per_day(usage), staging, "date")
+    rebuild_activity_months(spark.read.schema(USAGE_SCHEMA).parquet(staging), tables.crm_daily(spark, root), target,
+                            first_month, last_month, loaded_at)
+    return keyed.read_keyed(spark, target, ACTIVITY_SCHEMA)
+
+
+def catalog_tables(spark: SparkSession, root: str, loaded_at=LOADED_AT) -> DataFrame:
+    """Create a new catalog database with the staging and activity tables, fill them, and
+    return a profile of every column as read back by table name."""
+    crm, usage = tables.crm_daily(spark, root), tables.usage_daily(spark, root)
+    location = scratch_path(spark, "catalog")
+    database = "churnwise_" + location.rsplit("-", 1)[-1]
+    catalog.create_tables(spark, database, location)
+    activity = A.activity_calendar(staged_usage(usage), crm, "latest", loaded_at)
+    catalog.append_to_table(crm, database, catalog.CRM_TABLE)
+    catalog.append_to_table(usage.drop("ds"), database, catalog.USAGE_TABLE)
+    catalog.append_to_table(activity, database, catalog.ACTIVITY_TABLE)
+    return catalog.profile_tables(spark, database, list(catalog.TABLES))

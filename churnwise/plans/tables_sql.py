@@ -4,6 +4,7 @@ what each table holds after the job's writes."""
 from churnwise.plans.activity_sql import LATEST_SNAPSHOT_CTE
 from churnwise.plans.events_sql import DISTINCT_EVENT_TOTALS
 from churnwise.plans.quality_sql import USAGE_RECORDS
+from churnwise.schemas import ACTIVITY_COLUMNS, CRM_COLUMNS
 
 LAND_USAGE_JSON = f"""
 SELECT ds, company_id, date, active_users, events FROM ({USAGE_RECORDS})
@@ -76,3 +77,25 @@ SELECT * FROM before WHERE date NOT BETWEEN DATE '2025-02-20' AND DATE '2025-03-
 """
 
 EVENTS_DAILY_BACKFILL = DISTINCT_EVENT_TOTALS
+
+_ALL_USAGE = f"""(SELECT company_id, date, active_users, events, ds FROM usage_daily
+    UNION ALL SELECT company_id, date, active_users, events, ds FROM ({USAGE_RECORDS}))"""
+
+ACTIVITY_TABLE_BACKFILL_BY_MONTH = f"""
+WITH {LATEST_SNAPSHOT_CTE}, all_usage AS {_ALL_USAGE}
+{_staged_activity("", "2025-04-01 00:00:00+00").replace("FROM usage_daily", "FROM all_usage")}
+"""
+
+
+def _profile(table: str, rows: str, columns: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, count({c}) AS filled, "
+        f"count(DISTINCT {c}) AS distinct_values FROM {rows}" for c in columns)
+
+
+CATALOG_TABLES = f"""
+WITH {LATEST_SNAPSHOT_CTE}, activity AS ({_staged_activity("", "2025-04-01 00:00:00+00")})
+{_profile("stg_crm_daily", "crm_daily", CRM_COLUMNS)} UNION ALL
+{_profile("stg_product_usage_daily", "usage_daily", ["company_id", "date", "active_users", "events"])} UNION ALL
+{_profile("analytics_company_daily_activity", "activity", ACTIVITY_COLUMNS)}
+"""

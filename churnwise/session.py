@@ -20,6 +20,10 @@ RECOMMENDED_CONF = {
 }
 
 
+# Folders that this process made under the checkpoint folder.
+_scratch_paths: set[str] = set()
+
+
 def build_session(master: str | None = None, app_name: str = "churnwise",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's recommended settings."""
@@ -54,16 +58,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/churnwise-{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/churnwise-{label}-{uuid.uuid4().hex[:12]}"
+    _scratch_paths.add(path)
+    return path
 
 
 def remove_scratch(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library staged under the checkpoint folder in the same run.
+    """Delete a folder this process staged under the checkpoint folder.
 
     Only paths made by :func:`scratch_path` are accepted, so nothing given by a
     caller, a setting or the data is ever removed.
     """
-    if not path.startswith(f"{checkpoint_root(spark)}/churnwise-"):
+    if path not in _scratch_paths:
         raise ValueError(f"not a scratch folder of this library: {path}")
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

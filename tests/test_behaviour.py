@@ -22,6 +22,8 @@ from churnwise.streaming import activity as activity_stream
 from churnwise.streaming import events as events_stream
 
 D = dt.date
+CRM_SCHEMA = ("company_id string, name string, country string, industry_tag string, "
+              "last_contact_at timestamp_ntz, load_date date")
 # A made-up token for the fake API below.
 TOKEN = "made-up-token"
 
@@ -220,15 +222,49 @@ def test_activity_stream_equals_the_batch_table(spark, scratch):
     assert spark.read.parquet(quarantine).where(F.col("reason").isNotNull()).count() == 2
 
 
-def test_catalog_tables_are_created_once_with_a_load_time_default(spark, scratch):
-    from churnwise.sinks.catalog import create_tables
-    names = create_tables(spark, "churnwise_catalog_test", os.path.join(scratch, "db"))
-    assert create_tables(spark, "churnwise_catalog_test", os.path.join(scratch, "db")) == names
-    spark.sql("INSERT INTO churnwise_catalog_test.company_daily_activity (activity_date, company_id, active_users) "
-              "VALUES (DATE'2025-01-01', 'C1', 3)")
-    row = spark.table("churnwise_catalog_test.company_daily_activity").collect()[0]
+def test_catalog_tables_keep_their_rows_and_default_the_load_time(spark, scratch):
+    from churnwise.sinks import catalog
+    database, place = "churnwise_catalog_test", os.path.join(scratch, "db")
+    names = catalog.create_tables(spark, database, place)
+    row = spark.createDataFrame([(D(2025, 1, 1), "C1", 3)], "activity_date date, company_id string, active_users int")
+    catalog.append_to_table(row, database, catalog.ACTIVITY_TABLE)
+    assert catalog.create_tables(spark, database, place) == names
+    row = spark.table(f"{database}.{catalog.ACTIVITY_TABLE}").collect()[0]
     assert row.company_id == "C1" and row.record_loaded_at is not None
-    spark.sql("DROP DATABASE churnwise_catalog_test CASCADE")
+    empty = catalog.profile_tables(spark, database, [catalog.USAGE_TABLE]).collect()
+    assert [tuple(r)[2:] for r in empty] == [(0, 0, 0)] * 4
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+def test_month_rebuild_replaces_its_month_only(spark, scratch):
+    from churnwise.plans.tables import rebuild_activity_months
+    usage = spark.createDataFrame([("C1", D(2025, 1, 30), 5, 1), ("C1", D(2025, 2, 2), 0, 1), ("C1", D(2025, 2, 9), 0, 1)],
+                                  "company_id string, date date, active_users int, events int")
+    crm = spark.createDataFrame([], CRM_SCHEMA)
+    target = os.path.join(scratch, "activity")
+    rebuild_activity_months(usage, crm, target)
+    rebuild_activity_months(usage.where("active_users = 0 and date < '2025-02-05' or active_users > 0"), crm, target,
+                            "2025-02-01", "2025-02-28")
+    rows = keyed.read_keyed(spark, target, ACTIVITY_SCHEMA).select("activity_date", "active_users_7d").collect()
+    assert sorted(map(tuple, rows)) == [(D(2025, 1, 30), 5), (D(2025, 2, 2), 5)]
+
+
+def test_monitored_runs_hold_back_failed_days(spark, scratch):
+    from churnwise.plans.monitored import MonitoredFolders, run_monitored
+    folders = MonitoredFolders(*(os.path.join(scratch, n) for n in ("staging", "quarantine", "activity", "alerts", "runs")))
+    usage = spark.createDataFrame([("C1", D(2025, 3, 1), 1, 1, D(2025, 3, 1)), ("C1", D(2025, 3, 2), 1, 1, D(2025, 3, 2)),
+                                   (None, D(2025, 3, 2), 1, 1, D(2025, 3, 2)), ("C1", D(2025, 3, 3), 1, 1, D(2025, 3, 3)),
+                                   ("C1", D(2025, 3, 5), 1, 1, D(2025, 3, 5))], USAGE_SCHEMA)
+    # A made-up unreadable answer for the last day.
+    bodies = spark.createDataFrame([("s1", D(2025, 3, 5), 1, "<html>")], usage_api.PAGE_SCHEMA)
+    for _ in range(2):
+        runs = run_monitored(spark, usage, bodies, spark.createDataFrame([], CRM_SCHEMA), folders, "2025-03-02", "2025-03-05")
+        assert [(r.records, r.failed_check, r.target_rows) for r in runs.orderBy("ds").collect()] == [
+            (2, None, 2), (1, "volume_drop", 2), (0, "no_records", 2), (1, "unreadable_body", 2)]
+        dates = {r.activity_date for r in keyed.read_keyed(spark, folders.activity, ACTIVITY_SCHEMA).collect()}
+        assert dates == {D(2025, 3, 1), D(2025, 3, 2)}
+        assert spark.read.parquet(folders.alerts).count() == 3
+        assert spark.read.parquet(folders.quarantine).count() == 1
 
 
 def test_daily_run_quarantines_lands_upserts_and_reruns_unchanged(spark, scratch):

@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import pytest
 
-from churnwise.plans import (activity, activity_sql, events, events_sql, quality, quality_sql, tables,
-                             tables_sql)
+from churnwise.plans import (activity, activity_sql, events, events_sql, monitored, monitored_sql, quality,
+                             quality_sql, tables, tables_sql)
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -70,6 +70,10 @@ PAIRS = {
     "upsert_activity": (tables.upsert_activity, tables_sql.UPSERT_ACTIVITY),
     "events_daily_refresh": (tables.events_daily_refresh, tables_sql.EVENTS_DAILY_REFRESH),
     "events_daily_backfill": (tables.events_daily_backfill, tables_sql.EVENTS_DAILY_BACKFILL),
+    "activity_table_backfill_by_month": (tables.activity_table_backfill_by_month,
+                                         tables_sql.ACTIVITY_TABLE_BACKFILL_BY_MONTH),
+    "catalog_tables": (tables.catalog_tables, tables_sql.CATALOG_TABLES),
+    "monitored_daily_runs": (monitored.monitored_daily_runs, monitored_sql.MONITORED_DAILY_RUNS),
     "company_history": (activity.company_history, activity_sql.COMPANY_HISTORY),
     "churn_by_industry": (activity.churn_by_industry, activity_sql.CHURN_BY_INDUSTRY),
     "company_id_gaps": (quality.company_id_gaps, quality_sql.COMPANY_ID_GAPS),
