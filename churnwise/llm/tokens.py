@@ -49,7 +49,7 @@ class PieceTokenizer:
     The pieces seen are kept, at most about ``keep`` of them.
     """
 
-    def __init__(self, path: str, keep: int = 500_000):
+    def __init__(self, path: str, keep: int = 2_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -70,31 +70,32 @@ class PieceTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.seen: dict[int, int] = {}
+        # Keys of the pieces seen, ascending, and where the ids of each lie in ``flat``.
+        self.seen = np.zeros(0, dtype=np.uint64)
+        self.starts, self.counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         self.flat, self.used = np.zeros(1 << 20, dtype=np.uint32), 0
-        self.starts, self.counts = np.zeros(1 << 18, dtype=np.int64), np.zeros(1 << 18, dtype=np.int64)
 
-    def _learn(self, keys: list[int], pieces: list[bytes]) -> None:
+    def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
         spaced = [i for i, p in enumerate(pieces) if p[:1] == b" "]
         other = [i for i, p in enumerate(pieces) if p[:1] != b" "]
-        joined = b"".join(pieces[i] for i in spaced).decode("utf-8", "surrogatepass")
+        joined = b"".join([pieces[i] for i in spaced]).decode("utf-8", "surrogatepass")
         ids = np.array(self.encode_text(joined), dtype=np.uint32)
         ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(pieces[i]) for i in spaced])) + 1
         rest = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch(
             [pieces[i].decode("utf-8", "surrogatepass") for i in other], add_special_tokens=False)]
-        counts = np.concatenate([np.diff(ends, prepend=0), [len(x) for x in rest]]).astype(np.int64)
         ids = np.concatenate([ids, *rest])
-        first, total = len(self.seen), len(self.seen) + len(keys)
+        counts = np.zeros(len(keys), dtype=np.int64)
+        order = np.array([*spaced, *other], dtype=np.int64)
+        counts[order] = np.concatenate([np.diff(ends, prepend=0), [len(x) for x in rest]])
+        starts = np.zeros(len(keys), dtype=np.int64)
+        starts[order] = self.used + np.cumsum(counts[order]) - counts[order]
         while self.used + len(ids) > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        while total > len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-            self.counts = np.concatenate([self.counts, np.zeros_like(self.counts)])
         self.flat[self.used:self.used + len(ids)] = ids
-        self.starts[first:total] = self.used + np.cumsum(counts) - counts
-        self.counts[first:total] = counts
         self.used += len(ids)
-        self.seen.update(zip((keys[i] for i in [*spaced, *other]), range(first, total), strict=True))
+        at = np.searchsorted(self.seen, keys)
+        self.seen = np.insert(self.seen, at, keys)
+        self.starts, self.counts = np.insert(self.starts, at, starts), np.insert(self.counts, at, counts)
 
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and the bounds of each text's ids."""
@@ -114,15 +115,12 @@ class PieceTokenizer:
         keys, first, piece = np.unique(slice_keys(buffer, starts, stops), return_index=True, return_inverse=True)
         if len(self.seen) + len(keys) > max(self.keep, len(keys)):
             self._forget()
-        names = keys.tolist()
-        places = [self.seen.get(k) for k in names]
-        if new := [i for i, p in enumerate(places) if p is None]:
-            at = first[new]
-            self._learn([names[i] for i in new],
-                        [joined[a:b] for a, b in zip(starts[at].tolist(), stops[at].tolist(), strict=True)])
-            for i in new:
-                places[i] = self.seen[names[i]]
-        of = np.array(places, dtype=np.int64)[piece]
+        at = np.searchsorted(self.seen, keys)
+        new = np.flatnonzero(np.append(self.seen, np.uint64(0))[at] != keys) if len(self.seen) else np.arange(len(keys))
+        if len(new):
+            self._learn(keys[new], [joined[a:b] for a, b in zip(starts[first[new]].tolist(), stops[first[new]].tolist(),
+                                                                strict=True)])
+        of = np.searchsorted(self.seen, keys)[piece]
         counts = self.counts[of]
         total = np.cumsum(counts)
         at = np.repeat(self.starts[of] - total + counts, counts) + np.arange(total[-1])
