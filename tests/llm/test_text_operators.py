@@ -120,6 +120,23 @@ def test_site_boilerplate(spark):
     assert [got[i]["text"] for i in (10, 11, 12, 13)] == ["Menu\nalone", None, "Menu", ""]
 
 
+def test_copied_pages_keep_their_text(spark):
+    """Half of the site's pages are exact or near copies of one story; all pages have the same footer."""
+    pick = random.Random(8)
+    line = lambda: " ".join(pick.choices([f"w{i}" for i in range(900)], k=12))
+    story, rows = [line() for _ in range(6)], []
+    for i in range(80):
+        lines = [line() for _ in range(4)] if i < 40 else list(story)
+        if i >= 60:
+            changed = lines[i % 6].split(" ")
+            changed[i % 12] = f"changed{i}"
+            lines[i % 6] = " ".join(changed)
+        rows.append((i, "\n".join([*lines, "All about us"]), "a"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in drop_site_boilerplate(docs).collect()}
+    assert got == {i: text.removesuffix("\nAll about us") for i, text, _ in rows}
+
+
 def test_toxicity_of_held_out_texts_and_swapped_groups(spark):
     """Insults and group names are placeholders in random text; groups go with insults only in the training texts."""
     pick = random.Random(3)
