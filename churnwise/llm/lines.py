@@ -27,11 +27,12 @@ def _different_texts(pages: DataFrame, site: str) -> DataFrame:
 
 
 def _shared_lines(texts: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """site and line of the lines on more than ``ratio`` of a site's texts and on at least ``min_pages``."""
+    """site and line of the lines on at least ``ratio`` of a site's texts and on enough of them."""
     totals = texts.groupBy("site").agg(F.count("*").alias("n_total"))
+    enough = F.least(F.lit(min_pages), F.greatest(F.lit(2), F.col("n_total") / 2))
     return (texts.select("site", F.explode("lines").alias("line")).groupBy("site", "line")
-            .agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= min_pages)
-            .join(totals, "site").where(F.col("n_pages") > ratio * F.col("n_total")))
+            .agg(F.count("*").alias("n_pages")).where("n_pages >= 2")
+            .join(totals, "site").where((F.col("n_pages") / F.col("n_total") >= ratio) & (F.col("n_pages") >= enough)))
 
 
 def _if_small(found: DataFrame, keys: str) -> DataFrame:
@@ -40,8 +41,12 @@ def _if_small(found: DataFrame, keys: str) -> DataFrame:
     return F.broadcast(found) if 8 * count <= BROADCAST_BYTES else found
 
 
-def site_boilerplate(pages: DataFrame, *, site: str = "source", ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
-    """Lines found on more than ``ratio`` of a site's pages and on at least ``min_pages`` of them.
+def site_boilerplate(pages: DataFrame, *, site: str = "source", ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
+    """Lines found on at least ``ratio`` of a site's pages and on at least ``min_pages`` of them.
+
+    On sites with fewer than twice ``min_pages`` pages, half of the pages are enough, but
+    no fewer than two.  Lines of one text only lie far below a hundredth of all but small
+    sites, while menus, adverts and footers of a site's sections lie above it.
 
     Returns one row per site that has such lines: site and line_keys, an array of
     64-bit keys of the trimmed lines.  A site has fewer than (mean distinct lines a
@@ -65,8 +70,8 @@ def site_boilerplate(pages: DataFrame, *, site: str = "source", ratio: float = 0
     return _shared_lines(different, ratio, min_pages).groupBy("site").agg(F.collect_set("line.key").alias("line_keys"))
 
 
-def drop_site_boilerplate(pages: DataFrame, *, site: str = "source", ratio: float = 0.1,
-                          min_pages: int = 5) -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, *, site: str = "source", ratio: float = 0.01,
+                          min_pages: int = 3) -> DataFrame:
     """Pages with their site's boilerplate lines taken out of ``text``; all rows and other columns stay.
 
     Adds n_lines and n_dropped_lines.  Lines are compared without the blanks around

@@ -36,7 +36,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the lines that over a tenth of their source's documents share."""
+    """Documents without the lines that a hundredth or more of their source's documents share."""
     return drop_site_boilerplate(_table(spark, folder, "documents")).select(
         "doc_id", "source", "n_lines", "n_dropped_lines", "text")
 

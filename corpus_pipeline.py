@@ -32,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that over a tenth of a source's documents share; all documents stay."""
+    """Take out lines that a hundredth or more of a source's documents share; all documents stay."""
     cleaned = drop_site_boilerplate(docs)
     return cleaned.withColumn("n_chars", F.when(F.col("n_dropped_lines") > 0, F.length("text").cast("long"))
                               .otherwise(F.col("n_chars"))).select(COLUMNS)

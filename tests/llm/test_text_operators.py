@@ -120,6 +120,18 @@ def test_site_boilerplate(spark):
     assert [got[i]["text"] for i in (10, 11, 12, 13)] == ["Menu\nalone", None, "Menu", ""]
 
 
+def test_boilerplate_at_several_shares(spark):
+    """Lines on 1, 2, 5 and 20 % of a site's pages go, one on 0.5 % stays; on small sites half of the pages are enough."""
+    steps = {"half a percent": 200, "one": 100, "two": 50, "five": 20, "twenty": 5}
+    story = lambda i: f"story {i} has words {i * 7} of its own {i * 11}"
+    rows = [(i, "\n".join([story(i), *(f"on {name}" for name, n in steps.items() if i % n == 0)]), "a") for i in range(400)]
+    rows += [(1000 + i, f"{story(i)}\nHome", "b") for i in range(2)] + [(2000, f"{story(1)}\nHome", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in drop_site_boilerplate(docs).collect()}
+    assert got == {i: f"{story(i)}\non half a percent" if i % 200 == 0 else story(i) for i in range(400)} | {
+        1000: story(0), 1001: story(1), 2000: f"{story(1)}\nHome"}
+
+
 def test_copied_pages_keep_their_text(spark):
     """Half of the site's pages are exact or near copies of one story; all pages have the same footer."""
     pick = random.Random(8)
