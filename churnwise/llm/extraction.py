@@ -1,14 +1,16 @@
 """Main text of HTML pages by the distribution of text over their lines.
 
-Markup is stripped to lines, one for each block of text.  Elements that never hold
-article text leave blank lines.  Text lengths are summed over a sliding window of
-lines; the article starts where the sum surges from nothing and ends where it dives
-back to nothing.
+Markup is stripped to lines, one for each block of text, and menus, adverts and the like
+are left out.  All blocks of a marked article belong to it.  On other pages text lengths
+are summed over a sliding window of lines: a part of the text starts where the sum surges
+from nothing and ends where it dives back to nothing.  Parts that lie in the same element
+as most of the text belong to the article, and so do others that hold prose.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
+PROSE = 80  # characters outside links in one block that mark a part as running text
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -27,7 +30,8 @@ _MARKUP = re.compile(
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                     "samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NEVER = frozenset("nav footer aside form dialog menu head".split())
+_NEVER = frozenset("nav footer aside dialog menu head header".split())
+_ENDS_ITSELF = frozenset("p li dt dd td th tr".split())
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 # Words in an element's class, id or role that mark it as something other than the article.
@@ -38,23 +42,40 @@ _OTHER = frozenset(
     "promotion recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe "
     "subscription tags toolbar widget widgets".split())
 _TOP = frozenset("header masthead topbar".split())
+_REPLIES = frozenset("comment comments disqus replies".split())
+
+
+class _Element:
+    """An element with its place among the lines; ``other`` if its tag or names say that it isn't the article."""
+
+    def __init__(self, tag: str, parent: _Element | None, other: bool, replies: bool, line: int, in_link: bool):
+        self.tag, self.parent, self.other, self.replies = tag, parent, other, replies
+        self.line, self.in_link = line, in_link
+        self.never = other and tag in _NEVER or parent is not None and parent.never
+        self.article = self if tag in ("article", "main") else parent and parent.article
+        self.size = self.own = 0  # characters outside links: all, and those in no article further inside
+        self.blocks = False  # whether it has elements with text
+        self.gone = False
 
 
 class _Page:
-    """The lines of a page: text, length without links, and whether it lies in an article; removed parts are blank."""
+    """The lines of a page, each with its text, length outside links and element, and all elements in order."""
 
     def __init__(self, html: str):
-        self.lines: list[tuple[str, int, bool]] = []
+        self.root = self.at = _Element("html", None, False, False, 0, False)
+        self.elements = [self.root]
+        self.open = [Counter()]  # open elements by tag, for each article around the current place
+        self.lines: list[tuple[str, int, _Element]] = []
         self.text: list[str] = []
-        self.linked = self.inside = 0
+        self.linked = 0
         self.in_link = False
         self._read(html)
+        self._remove_others()
 
     def _end_line(self) -> None:
         joined = " ".join("".join(self.text).split())
         if joined:
-            plain = len(joined) - self.linked
-            self.lines.append((joined, plain if 2 * plain > len(joined) else 0, self.inside > 0))
+            self.lines.append((joined, max(len(joined) - self.linked, 0), self.at))
         self.text.clear()
         self.linked = 0
 
@@ -64,71 +85,131 @@ class _Page:
         if self.in_link:
             self.linked += len(chunk.strip())
 
-    def _is_other(self, tag: str, attributes: str) -> bool:
-        """Whether an element holds something other than the article."""
+    def _start(self, tag: str, other: bool, replies: bool) -> None:
+        self.at = _Element(tag, self.at, other, replies, len(self.lines), self.in_link)
+        self.elements.append(self.at)
+        if tag in ("article", "main"):
+            self.open.append(Counter())
+        self.open[-1][tag] += 1
+
+    def _end(self, tag: str) -> None:
+        """Close the innermost open element of that tag and all in it; only an article's end closes an article."""
+        ends_article = tag in ("article", "main")
+        if not (any(c[tag] for c in self.open) if ends_article else self.open[-1][tag]):
+            return
+        closed = ""
+        while closed != tag:
+            closed, self.in_link = self.at.tag, self.at.in_link
+            self.open[-1][closed] -= 1
+            if closed in ("article", "main"):
+                self.open.pop()
+            self.at = self.at.parent
+
+    def _kind(self, tag: str, attributes: str) -> tuple[bool, bool]:
+        """Whether an element seems to hold something other than the article, and whether that is reader comments."""
         if tag in ("html", "body", "main"):
-            return False
+            return False, False
         names = {word for m in _NAMES.finditer(attributes)
                  for word in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
-        top = not self.inside and (tag == "header" or names & _TOP)
-        return bool(tag in _NEVER or top or names & _OTHER or _HIDDEN.search(attributes))
+        top = not self.at.article and (tag == "header" or names & _TOP)
+        other = tag in _NEVER - {"header"} or tag == "form" or top or names & _OTHER or _HIDDEN.search(attributes)
+        return bool(other), bool(names & _REPLIES)
 
     def _read(self, html: str) -> None:
-        at, skipped, depth, nested = 0, "", 0, 0
+        at = 0
         for found in _MARKUP.finditer(html):
-            if not skipped:
-                self._add(html[at:found.start()])
+            self._add(html[at:found.start()])
             at, tag, closes = found.end(), (found[3] or "").lower(), bool(found[2])
             if not tag:
                 continue
-            if skipped:
-                depth += (tag == skipped) * (-1 if closes else 1)
-                if not depth:
-                    skipped = ""
-                    continue
-                # An element that isn't closed ends where the article around it does, or where the article starts.
-                early = (closes and (tag == "body" or tag == "article" and self.inside and not nested)
-                         or not closes and tag in ("article", "main") and skipped in ("nav", "header", "menu"))
-                nested += (tag == "article") * (-1 if closes else 1)
-                if not early:
-                    continue
-                skipped = ""
             if tag == "br":
                 self.text.append(" ")
-            elif tag == "a":
-                self.in_link = not closes
-            if tag not in _INLINE and tag != "br":
-                self._end_line()
-            if not closes and tag not in _VOID and self._is_other(tag, found[4]):
+                continue
+            other, replies = (False, False) if closes or tag in _VOID else self._kind(tag, found[4])
+            # Inline elements only matter if they hold something else, and those in them to find their end.
+            if tag not in _INLINE or other or self.open[-1][tag]:
                 self._end_line()
-                self.lines += [("", 0, self.inside > 0)] * (1 if self.inside else WINDOW)
-                skipped, depth, nested = tag, 1, 0
-            elif tag in ("article", "main"):
-                self.inside = max(self.inside + (-1 if closes else 1), 0)
-        if not skipped:
-            self._add(html[at:])
+                if closes:
+                    self._end(tag)
+                elif tag not in _VOID:
+                    if self.at.tag == "p" and tag not in _INLINE or self.at.tag == tag and tag in _ENDS_ITSELF:
+                        self._end(self.at.tag)
+                    if tag in ("article", "main"):  # a menu that isn't closed ends where the article starts
+                        for menu in ("nav", "header", "menu"):
+                            while self.open[-1][menu]:
+                                self._end(menu)
+                    self._start(tag, other, replies)
+            if tag == "a":
+                self.in_link = not closes
+        self._add(html[at:])
         self._end_line()
 
+    def _remove_others(self) -> None:
+        """Mark what isn't the article as gone."""
+        for _, plain, element in self.lines:
+            if not element.never:
+                element.size += plain
+                (element.article or self.root).own += plain
+        for element in reversed(self.elements[1:]):
+            element.parent.size += element.size
+            element.parent.blocks |= element.size > 0
+        for element in self.elements[1:]:
+            element.gone = element.parent.gone or element.other
+
+
+def _parts(page: _Page) -> Iterator[list[tuple[str, int, _Element]]]:
+    """The parts of a page without a marked article, each a list of lines."""
+    part, before = [], [0] * (WINDOW - 1)
+    removed = None
+    for text, plain, element in page.lines:
+        if element.gone:
+            removed = element
+            continue
+        if removed is not None:
+            before, removed = [0] * (WINDOW - 1), None
+        length = plain if 2 * plain > len(text) else 0
+        if length and not any(before):  # the sum surges
+            if part:
+                yield part
+            part = []
+        if length or any(before):  # until it dives
+            part.append((text, length, element))
+        before = [*before[1:], length]
+    if part:
+        yield part
+
+
+def _common_parent(page: _Page) -> _Element:
+    """The smallest element around several blocks that holds most of the text left on the page."""
+    sizes: Counter[_Element] = Counter()
+    for _, plain, element in page.lines:
+        if not element.gone:
+            sizes[element] += plain
+    for element in reversed(page.elements[1:]):
+        sizes[element.parent] += sizes[element]
+    found = next((e for e in reversed(page.elements) if 2 * sizes[e] > sizes[page.root]), page.root)
+    return found if found.blocks or found.parent is None else found.parent
+
 
 def main_text(html: str | None) -> str:
     """The article's blocks of text, each with single blanks, joined by blank lines; empty if there is none."""
-    lines = _Page(html).lines if isinstance(html, str) else []
-    # Without a marked article, stretches much shorter than the longest are something else.
-    smallest = 0.25
-    if any(length and inside for _, length, inside in lines):
-        lines, smallest = [(text, length, True) if inside else ("", 0, False) for text, length, inside in lines], 0.0
-    stretches: list[tuple[int, list[str]]] = []
-    for i, (text, length, _) in enumerate(lines):
-        before = sum(size for _, size, _ in lines[max(i - WINDOW + 1, 0):i])
-        if length and not before:
-            stretches.append((0, []))  # the sum surges
-        if stretches and (length or before):  # until it dives
-            total, kept = stretches[-1]
-            if text:
-                kept.append(text)
-            stretches[-1] = total + length, kept
-    most = max((total for total, _ in stretches), default=0)
-    return "\n\n".join(text for total, kept in stretches if total >= smallest * most for text in kept)
+    if not isinstance(html, str):
+        return ""
+    page = _Page(html)
+    marked = [(text, plain) for text, plain, element in page.lines if element.article and not element.gone]
+    if any(plain for _, plain in marked):
+        return "\n\n".join(text for text, _ in marked)
+    parent = _common_parent(page)
+    # In the element around the whole page, only blocks that lie directly in it are the article's neighbours.
+    whole_page, beside = parent.tag in ("html", "body"), {parent}
+    for element in page.elements:
+        if element.parent is parent if whole_page else element.parent in beside:
+            if not whole_page or not element.blocks and element.tag != "div":
+                beside.add(element)
+
+    return "\n\n".join(text for part in _parts(page)
+                       if any(length >= PROSE or length and element in beside for _, length, element in part)
+                       for text, _, _ in part)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -182,6 +182,15 @@ def test_toxicity_of_held_out_texts_and_swapped_groups(spark):
     ("<script>var a='<p>no</p>'</script><p>yes &lt;b&gt; 1 < 2</p><!-- <p>no</p> -->", "yes <b> 1 < 2"),
     ("<article><p>Story.</p><section class='comments'><article><p>Reply</p></article></section><p>More.</p></article>",
      "Story.\n\nMore."),
+    (f"<div><p>{'A long story. ' * 30}</p><div class='ad'>Buy</div><p>The end of it.</p></div><div class=ad>Buy</div>"
+     "<div><p>(c) us</p></div>",
+     f"{('A long story. ' * 30).strip()}\n\nThe end of it."),
+    ("<article><h1><a href=x>Linked head</a></h1><p>Story.</p><ul><li><a>One</a><li><a>Two</a><li><a>Three</a><li><a>Four</a>"
+     "</ul></article>", "Linked head\n\nStory.\n\nOne\n\nTwo\n\nThree\n\nFour"),
+    (f"<div><p>{'First half. ' * 30}</p></div><div class=ad>Buy</div><div><p>{'Second one. ' * 8}</p></div>",
+     f"{('First half. ' * 30).strip()}\n\n{('Second one. ' * 8).strip()}"),
+    (f"<article><p>Story.</p></article><div class=comments><article>{'Reply. ' * 90}</article></div>", "Story."),
+    (f"<article><p>{'Story. ' * 40}</p><div class=comments><p>{'Reply. ' * 90}</p></div></article>", ("Story. " * 40).strip()),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
