@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 3
 PROSE = 80  # characters outside links in one block that mark a part as running text
+STORY = 200  # characters before reader comments that show that the article isn't among them
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -145,7 +146,7 @@ class _Page:
         self._end_line()
 
     def _remove_others(self) -> None:
-        """Mark what isn't the article as gone."""
+        """Mark what isn't the article as gone, but no element that holds the article or most of the text."""
         for _, plain, element in self.lines:
             if not element.never:
                 element.size += plain
@@ -155,6 +156,19 @@ class _Page:
             element.parent.blocks |= element.size > 0
         for element in self.elements[1:]:
             element.gone = element.parent.gone or element.other
+        outside = sum(plain for _, plain, element in self.lines if plain >= PROSE and not element.gone)
+        longest = max((e for e in self.elements if e.article is e and not e.never), key=lambda e: e.own, default=None)
+        around = set()
+        while longest is not None and (longest.own >= outside or around):
+            around.add(longest)
+            longest = longest.parent
+        for element in self.elements[1:]:
+            holds = not element.never and (element in around or 2 * element.size > self.root.size)
+            if element.other and holds and element.replies:
+                before = [(plain, e.article) for _, plain, e in self.lines[:element.line] if not e.gone]
+                holds = sum(plain for plain, _ in before) < STORY and all(
+                    article in (None, element.parent.article) for _, article in before)
+            element.gone = element.parent.gone or element.other and not holds
 
 
 def _parts(page: _Page) -> Iterator[list[tuple[str, int, _Element]]]:

@@ -189,6 +189,10 @@ def test_toxicity_of_held_out_texts_and_swapped_groups(spark):
      "</ul></article>", "Linked head\n\nStory.\n\nOne\n\nTwo\n\nThree\n\nFour"),
     (f"<div><p>{'First half. ' * 30}</p></div><div class=ad>Buy</div><div><p>{'Second one. ' * 8}</p></div>",
      f"{('First half. ' * 30).strip()}\n\n{('Second one. ' * 8).strip()}"),
+    ("<div class='page with-sidebar'><nav><a>Home</a></nav><article><p>Story.</p></article><div class=sidebar>Side</div></div>",
+     "Story."),
+    ("<form id=search-page><div class='no-sidebar'><p>A story without an article element.</p><p>End.</p></div></form>",
+     "A story without an article element.\n\nEnd."),
     (f"<article><p>Story.</p></article><div class=comments><article>{'Reply. ' * 90}</article></div>", "Story."),
     (f"<article><p>{'Story. ' * 40}</p><div class=comments><p>{'Reply. ' * 90}</p></div></article>", ("Story. " * 40).strip()),
 ])
