@@ -1,8 +1,9 @@
 """Search for secrets in texts, with false alarms removed by a random forest.
 
-Candidates are long runs of letters and digits.  Each is described by its length, its
-character transitions, how much of it dictionary words cover, the path it was found in
-and the words next to it.  The forest learns from labelled findings which of these
+Candidates are values assigned to a name or quoted after one, whatever they look like,
+passwords in addresses, private key blocks, and other runs of characters that aren't plain
+words.  Each is described by its length, its character transitions, how much of it
+dictionary words cover, the path it was found in and the words next to it.  The forest learns from labelled findings which of these
 mark real secrets.
 """
 
@@ -20,9 +21,17 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.staging import Stage
-
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*[0-9])[A-Za-z0-9+/_\-]{16,}={0,2}")
+from churnwise.llm.staging import Stage, if_small
+
+_QUOTED = r'''"(?:\\.|[^"\\\n])+"|'(?:\\.|[^'\\\n])+'|`[^`\n]+`'''
+_NAMED = re.compile(
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----.{1,20000}?-----END [A-Z ]*PRIVATE KEY-----"
+    r"|://[^\s/:@]*:(?P<login>[^\s/]+)@"
+    rf"|(?<=[\w\"'\])}}])(?:[ \t]*(?:=>|:=|=+|:(?!//))[ \t]*(?:(?P<quoted>{_QUOTED})|(?P<bare>(?:(?!&[\w\-]+=)[^\s\"'`])+))"
+    rf"|[ \t]+(?P<after>{_QUOTED}))", re.DOTALL)
+# Eight or more characters with a digit, a sign or a capital inside, or a word of sixteen letters.
+_FREE = re.compile(r"""(?<![^\s"'`<>()\[\]{},;])(?:(?=[^\W\d_]*(?:[\d_]|[^\w\s"'`<>()\[\]{},;]+\w|(?<=[a-z])[A-Z]))"""
+                   r"""[^\s"'`<>()\[\]{},;]{8,}|[^\W\d_]{16,})""")
 _WORD = re.compile(r"[A-Za-z]+")
 _NEIGHBOURS = 32
 _PATHS = 8
@@ -36,6 +45,38 @@ def common_words(documents: DataFrame, count: int = 5000) -> list[str]:
     return [row["word"] for row in top.collect()]
 
 
+def _named_values(text: str, first: int, last: int, inner: bool = False) -> list[tuple[int, int]]:
+    """Values with a name; of an address that is such a value, the password and parameters in it, if there are any."""
+    named = []
+    for m in _NAMED.finditer(text, first, last):
+        kind = m.lastgroup
+        start, end = m.span(kind or 0)
+        if kind in ("quoted", "after"):
+            start, end = start + 1, end - 1
+        elif kind == "bare":
+            end = start + len(text[start:end].rstrip(".,;)]}"))
+        if start < end:
+            parts = [] if inner or text.find("://", start, end) < 0 else _named_values(text, start, end, inner=True)
+            named += parts or [(start, end)]
+    return named
+
+
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate, in order; they don't overlap.
+
+    A value without quotes ends at a blank or quote, and without the punctuation that closes it.
+    """
+    named = _named_values(text, 0, len(text))
+    found, at = list(named), 0
+    for m in _FREE.finditer(text):
+        start, end = m.start(), m.start() + len(m[0].rstrip(".,;:?"))
+        while at < len(named) and named[at][1] <= start:
+            at += 1
+        if end - start >= 8 and (at == len(named) or named[at][0] >= end):
+            found.append((start, end))
+    return sorted(found)
+
+
 class _Describer:
     def __init__(self, dictionary: Sequence[str]):
         self.words = frozenset(dictionary)
@@ -81,14 +122,30 @@ def find_candidates(documents: DataFrame, dictionary: Sequence[str], *, path: st
         for batch in batches:
             out = []
             for doc, text, place in zip(batch["doc_id"].tolist(), batch["text"], batch["path"], strict=True):
-                for m in _CANDIDATE.finditer(text) if isinstance(text, str) else ():
-                    around = text[max(m.start() - 60, 0):m.start()], text[m.end():m.end() + 40]
-                    out.append((doc, m.start(), m[0], describe.features(m[0], *around, place)))
+                for start, end in candidates(text) if isinstance(text, str) else ():
+                    value, around = text[start:end], (text[max(start - 60, 0):start], text[end:end + 40])
+                    out.append((doc, start, value, describe.features(value, *around, place)))
             yield pd.DataFrame(out, columns=["doc_id", "start", "value", "features"])
 
     return documents.select("doc_id", "text", F.col(path).alias("path")).mapInPandas(run, _FINDING)
 
 
+def secret_places(documents: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """doc_id and places, the start and end of every occurrence of a document's reviewed secrets in its text."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            places = [[{"start": m.start(), "end": m.end()} for secret in secrets if secret
+                       for m in re.finditer(re.escape(secret), text)]
+                      for text, secrets in zip(batch["text"], batch["secrets"], strict=True)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "places": places})
+
+    # Few documents hold secrets, so only their texts are read again.
+    holding = reviewed.where(F.size("secrets") > 0).select("doc_id", "secrets")
+    return (documents.where("text is not null").select("doc_id", "text").join(if_small(holding), "doc_id")
+            .select("doc_id", "text", "secrets").mapInPandas(run, "doc_id long, places array<struct<start:int,end:int>>"))
+
+
 def train_forest(findings: DataFrame, *, trees: int = 40, depth: int = 8, seed: int = 7) -> RandomForestClassificationModel:
     """Fit a forest to findings with ``features`` and ``secret`` (0 or 1); unlabelled ones are left out."""
     rows = findings.where("secret in (0, 1)").select(array_to_vector("features").alias("features"),
@@ -110,13 +167,16 @@ def find_secrets(documents: DataFrame, reviewed: DataFrame, *, path: str = "sour
     """Candidates of all documents with score, learned from the documents that were reviewed.
 
     ``reviewed`` has doc_id and secrets, an array of the real secrets in that document;
-    its other candidates are false alarms.  Returns doc_id, start, value and score, which
+    candidates that overlap none of them are false alarms.  Returns doc_id, start, value and score, which
     is null for all if no reviewed document holds a candidate.
     """
     stage = Stage(documents.sparkSession, "secrets")
     found = stage.write("findings", find_candidates(documents, common_words(documents), path=path))
-    labelled = stage.write("labelled", found.join(reviewed.select("doc_id", "secrets"), "doc_id").select(
-        "features", F.coalesce(F.array_contains("secrets", F.col("value")), F.lit(False)).cast("int").alias("secret")))
+    places = stage.write("places", secret_places(documents, reviewed))
+    end = F.col("start") + F.length("value")
+    overlaps = F.exists("places", lambda place: (place["start"] < end) & (place["end"] > F.col("start")))
+    labelled = stage.write("labelled", found.join(reviewed.select("doc_id"), "doc_id").join(if_small(places), "doc_id", "left")
+                           .select("features", F.coalesce(overlaps, F.lit(False)).cast("int").alias("secret")))
     if labelled.isEmpty():
         return found.select("doc_id", "start", "value", F.lit(None).cast("double").alias("score"))
     return score_findings(found, train_forest(labelled))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.cover_tree import similar_vectors
 from churnwise.llm.revisits import canonical_url, resolve_revisits
-from churnwise.llm.secrets import find_candidates, find_secrets, score_findings, train_forest
+from churnwise.llm.secrets import candidates, find_candidates, find_secrets, score_findings, train_forest
 
 
 def test_vector_links(spark):
@@ -72,3 +72,29 @@ def test_findings_of_unseen_documents(spark):
     assert len(scored) == 150 and all((r["score"] > 0.5) == (r["doc_id"] % 3 == 0) for r in scored)
     assert {r["score"] for r in find_secrets(docs, reviewed.limit(0)).collect()} == {None}
     assert find_secrets(docs.limit(0), reviewed).count() == 0
+
+
+def test_candidates_of_any_length_and_characters():
+    """All passwords and keys are made up for the test."""
+    text = """password = hunter2, then pwd: "a b$c" and {"secret": "Tr.0ub@dor#!"} or login 'xyz'.
+db=postgres://me:p@ss!w0rd@host/x api?token=ab.cd-ef&page=2
+Bearer eyJhbGciOi.eyJzdWIi.c2lnbmF0dXJl with quietlettersonlykey, plain words stay."""
+    found = [text[a:b] for a, b in candidates(text)]
+    assert {"hunter2", "a b$c", "Tr.0ub@dor#!", "xyz", "p@ss!w0rd", "ab.cd-ef", "eyJhbGciOi.eyJzdWIi.c2lnbmF0dXJl",
+            "quietlettersonlykey"} <= set(found)
+    assert not {"plain", "words", "Bearer"} & set(found)
+
+
+def test_secrets_with_signs_are_learned(spark):
+    """The tokens are made up; the reviewed ones lack their last character, so they match by place only."""
+    part = lambda n: F.substring(F.sha1((F.col("id") + n).cast("string").cast("binary")), 1, 12)
+    value = F.concat(part(0), F.lit("."), part(1000), F.lit("$"), part(2000))
+    secret = F.col("id") % 3 == 0
+    docs = spark.range(300).select(F.col("id").alias("doc_id"), F.lit("src").alias("source"), value.alias("value"), F.when(
+        secret, F.concat(F.lit("use token "), value, F.lit(" here"))).otherwise(
+        F.concat(F.lit("at commit "), value, F.lit(" built"))).alias("text"))
+    reviewed = docs.where("doc_id < 150").select("doc_id", F.when(
+        F.col("doc_id") % 3 == 0, F.array(F.expr("substring(value, 1, 37)"))).alias("secrets"))
+    whole = docs.select("doc_id", F.col("value").alias("whole"))
+    rows = find_secrets(docs.drop("value"), reviewed).where("doc_id >= 150").join(whole, "doc_id").collect()
+    assert len(rows) == 150 and all(r["value"] == r["whole"] and (r["score"] > 0.5) == (r["doc_id"] % 3 == 0) for r in rows)
