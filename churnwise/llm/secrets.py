@@ -163,12 +163,14 @@ def score_findings(findings: DataFrame, model: RandomForestClassificationModel)
     return scored.select("doc_id", "start", "value", F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)).alias("score"))
 
 
-def find_secrets(documents: DataFrame, reviewed: DataFrame, *, path: str = "source") -> DataFrame:
-    """Candidates of all documents with score, learned from the documents that were reviewed.
+def find_secrets(documents: DataFrame, reviewed: DataFrame, *, path: str = "source",
+                 least_score: float = 0.5) -> DataFrame:
+    """Candidates of all documents with score and decision, learned from the documents that were reviewed.
 
     ``reviewed`` has doc_id and secrets, an array of the real secrets in that document;
-    candidates that overlap none of them are false alarms.  Returns doc_id, start, value and score, which
-    is null for all if no reviewed document holds a candidate.
+    candidates that overlap none of them are false alarms.  Returns doc_id, start, value, score and
+    is_secret, whether the score is at least ``least_score``; false alarms stay, marked
+    as such.  Both are null for all if no reviewed document holds a candidate.
     """
     stage = Stage(documents.sparkSession, "secrets")
     found = stage.write("findings", find_candidates(documents, common_words(documents), path=path))
@@ -178,5 +180,7 @@ def find_secrets(documents: DataFrame, reviewed: DataFrame, *, path: str = "sour
     labelled = stage.write("labelled", found.join(reviewed.select("doc_id"), "doc_id").join(if_small(places), "doc_id", "left")
                            .select("features", F.coalesce(overlaps, F.lit(False)).cast("int").alias("secret")))
     if labelled.isEmpty():
-        return found.select("doc_id", "start", "value", F.lit(None).cast("double").alias("score"))
-    return score_findings(found, train_forest(labelled))
+        scored = found.select("doc_id", "start", "value", F.lit(None).cast("double").alias("score"))
+    else:
+        scored = score_findings(found, train_forest(labelled))
+    return scored.withColumn("is_secret", F.col("score") >= least_score)

@@ -70,6 +70,7 @@ def test_findings_of_unseen_documents(spark):
         F.sha1(F.col("doc_id").cast("string").cast("binary")))).alias("secrets"))
     scored = find_secrets(docs, reviewed).where("doc_id >= 150").collect()
     assert len(scored) == 150 and all((r["score"] > 0.5) == (r["doc_id"] % 3 == 0) for r in scored)
+    assert all(r["is_secret"] == (r["doc_id"] % 3 == 0) for r in scored)
     assert {r["score"] for r in find_secrets(docs, reviewed.limit(0)).collect()} == {None}
     assert find_secrets(docs.limit(0), reviewed).count() == 0
 
