@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.llm.byte_repeats import drop_repeated_bytes
 from churnwise.llm.contamination import find_benchmark_passages
 from churnwise.llm.cover_tree import similar_vectors
 from churnwise.llm.extraction import extract_main_text
@@ -16,6 +17,7 @@ from churnwise.llm.packing import pack_documents
 from churnwise.llm.passages import drop_repeated_passages
 from churnwise.llm.shingle_join import similar_documents
 from churnwise.llm.toxicity import fit_toxicity, score_toxicity
+from churnwise.llm.vector_codes import compress_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +71,13 @@ def vector_links(spark: SparkSession, folder: str) -> DataFrame:
 def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Documents' word counts and checksums without passages of 20 words that occur earlier in the corpus."""
     return drop_repeated_passages(_table(spark, folder, "documents")).drop("kept_text")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with their errors."""
+    return compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def byte_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents' sizes and checksums without strings of 200 bytes that occur more than once in the corpus."""
+    return drop_repeated_bytes(_table(spark, folder, "documents")).drop("kept")

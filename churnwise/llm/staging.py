@@ -36,6 +36,32 @@ class Stage:
         self.paths[name] = path
         return self.spark.read.schema(frame.schema).parquet(path)
 
+    def write_keyed(self, name: str, frame: DataFrame, key: str) -> DataFrame:
+        """The frame as a table in buckets of its key, so that joins on the key don't move its rows again."""
+        path = scratch_path(self.spark, f"{self.label}-{name}")
+        count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        table = path.rpartition("/")[2].replace("-", "_")
+        (frame.repartition(count, key).write.format("parquet").option("compression", "zstd").option("path", path)
+         .bucketBy(count, key).saveAsTable(table))
+        self.paths[name] = path
+        return self.spark.table(table)
+
     def drop(self, *names: str) -> None:
         for name in names:
             remove_scratch(self.spark, self.paths.pop(name))
+
+
+# A key that more than this part of all rows have is joined without moving its rows.
+_HOT_PART = 10_000
+
+
+def join_keys(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Join rows to a table that has each key once, with the number of its rows in column ``n``.
+
+    Keys with a large share of all rows are sent to every task: there are at most
+    ``_HOT_PART`` of them.  All other rows are shuffled by their keys.
+    """
+    total = table.agg(F.sum("n")).first()[0] or 0
+    hot = F.broadcast(table.where(F.col("n") * _HOT_PART > total))
+    rest = table.where(F.col("n") * _HOT_PART <= total)
+    return rows.join(hot, keys).union(rows.join(hot.select(keys), keys, "left_anti").join(rest, keys))
