@@ -16,17 +16,18 @@ from itertools import compress
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.fm_index import FMIndex
-from churnwise.llm.staging import Stage, if_small
+from churnwise.llm.staging import Stage, join_keys
 from churnwise.llm.text import Words, mix, sequence_keys, slice_keys, slices
 
 _RUN = 5
 _SHARD_WORDS = 400_000
 # An anchor with more different segments than this has its windows compared by key, spread over all tasks.
 _COMMON = 5_000
+_SEGMENT = ["anchor", "segment", "windows"]
 
 
 def _segments(words: Words, window: int) -> tuple[np.ndarray, ...]:
@@ -68,14 +69,12 @@ def _kept(text: bytes, ranges: list[tuple[int, int]]) -> tuple[int, int, list[by
     return len(words), len(words) - int(keep.sum()), list(compress(words, keep.tolist()))
 
 
-def repeated_ranges(documents: DataFrame, *, window: int = 20) -> DataFrame:
+def repeated_ranges(texts: DataFrame, stage: Stage, window: int) -> DataFrame:
     """Ranges of words (doc_id, first, end) covered by windows that also start earlier in the corpus.
 
     Earlier means in a document with a smaller id, or before in the same document.
     Ranges of a document may touch or overlap.
     """
-    stage = Stage(documents.sparkSession, "passages")
-    texts = documents.select("doc_id", "text")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -85,22 +84,19 @@ def repeated_ranges(documents: DataFrame, *, window: int = 20) -> DataFrame:
                 yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[rows][text], "start": start, "windows": count,
                                     "anchor": anchor, "segment": key, "twice": twice})
 
+    segments = stage.write("segments", texts.mapInPandas(
+        cut, "doc_id long, start int, windows int, anchor long, segment long, twice boolean"))
     # A segment that has its anchor twice may repeat windows itself.
-    segments = texts.mapInPandas(cut, "doc_id long, start int, windows int, anchor long, segment long, twice boolean")
-    segments = segments.repartition("anchor")
-    shared = (segments.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice")
-              .select("anchor"))
-    met = stage.write("met", segments.join(shared, "anchor", "left_semi"))
-    firsts = stage.write("firsts", met.groupBy("anchor", "segment", "windows").agg(
-        F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"), F.max("twice").alias("twice")))
-    repeats = (met.join(firsts.where("n > 1").select("anchor", "segment", "windows", "first"),
-                        ["anchor", "segment", "windows"])
+    same = Window.partitionBy("anchor")
+    firsts = stage.write("firsts", segments.groupBy(*_SEGMENT).agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"), F.max("twice").alias("twice"))
+        .withColumns({"variants": F.count("*").over(same), "all": F.sum("n").over(same), "twice": F.max("twice").over(same)})
+        .where("all > 1 or twice"))
+    repeats = (join_keys(segments.drop("twice"), firsts.where("n > 1").select(*_SEGMENT, "n", "first"), _SEGMENT)
                .where(F.struct("doc_id", "start") != F.col("first")))
-    variants = (firsts.groupBy("anchor").agg(F.count("*").alias("variants"), F.max("twice").alias("twice"))
-                .where("variants > 1 or twice"))
-    unclear = stage.write("unclear", firsts.drop("twice").join(variants, "anchor").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
+    unclear = firsts.where("variants > 1 or twice").groupBy(F.col("first.doc_id").alias("doc_id")).agg(
         F.collect_list(F.struct("first.start", "windows", "anchor", (F.col("variants") > _COMMON).alias("common")))
-        .alias("parts")))
+        .alias("parts"))
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -119,7 +115,7 @@ def repeated_ranges(documents: DataFrame, *, window: int = 20) -> DataFrame:
                             out.append((part["anchor"], doc, start, own.tobytes()))
                 yield pd.DataFrame(out, columns=["anchor", "doc_id", "start", "words"])
 
-    ready = stage.write("ready", texts.join(if_small(unclear, 512), "doc_id").mapInPandas(
+    ready = stage.write("ready", texts.join(unclear, "doc_id").mapInPandas(
         gather, "anchor long, doc_id long, start int, words binary"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -168,9 +164,9 @@ def drop_repeated_passages(documents: DataFrame, *, window: int = 20) -> DataFra
     unique integers; other columns are ignored.
     """
     stage = Stage(documents.sparkSession, "passages")
-    ranges = stage.write("ranges", repeated_ranges(documents, window=window).groupBy("doc_id").agg(
-        F.collect_list(F.struct("first", "end")).alias("ranges"), F.count("*").alias("n")))
-    size = (ranges.agg(F.sum("n")).first()[0] or 0) / max(ranges.count(), 1)
+    texts = stage.write_keyed("texts", documents.select("doc_id", "text"), "doc_id")
+    ranges = stage.write("ranges", repeated_ranges(texts, stage, window).groupBy("doc_id").agg(
+        F.collect_list(F.struct("first", "end")).alias("ranges")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -183,5 +179,5 @@ def drop_repeated_passages(documents: DataFrame, *, window: int = 20) -> DataFra
                 out.append((doc, total, removed, kept.decode("utf-8"), hashlib.sha256(kept).hexdigest()))
             yield pd.DataFrame(out, columns=["doc_id", "n_words", "n_removed", "kept_text", "kept_sha256"])
 
-    return (documents.select("doc_id", "text").join(if_small(ranges.drop("n"), 64 + int(24 * size)), "doc_id", "left")
-            .mapInPandas(run, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"))
+    return texts.join(ranges, "doc_id", "left").mapInPandas(
+        run, "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import components
-from churnwise.llm.staging import Stage, if_small
+from churnwise.llm.staging import Stage
 from churnwise.llm.text import Words, mix, shingles, slices
 
 _MARKS = 4
@@ -75,10 +75,9 @@ def frequent_shingles(documents: DataFrame, length: int = 5) -> np.ndarray:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [keys for _, keys, _ in _sets(batch, length)]
-            if found:
-                keys, counts = np.unique(np.concatenate(found), return_counts=True)
-                often = counts >= 3
+            for _, keys, _ in _sets(batch, length):
+                keys, counts = np.unique(keys, return_counts=True)
+                often = counts >= 2
                 yield pd.DataFrame({"token": keys[often].view(np.int64), "n": counts[often]})
 
     top = (documents.select("text").mapInPandas(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -123,7 +122,7 @@ def _prefixes(documents: DataFrame, frequent: np.ndarray, length: int, percent:
         run, "token long, component long, block int, size int, indexed boolean")
 
 
-def _verified(documents: DataFrame, members: DataFrame, queries: DataFrame, length: int, percent: int,
+def _verified(texts: DataFrame, members: DataFrame, queries: DataFrame, length: int, percent: int,
               stage: Stage, name: str) -> DataFrame:
     """Links (doc_id, other) of query documents to a member of the group that they query.
 
@@ -136,7 +135,7 @@ def _verified(documents: DataFrame, members: DataFrame, queries: DataFrame, leng
         "doc_id", "group", F.pmod(F.xxhash64("doc_id"), "tasks").cast("int").alias("task"), F.lit(1).alias("queries"))
         .union(members.join(tasks, "group").select(
             "doc_id", "group", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)), F.lit(0))))
-    rows = (documents.select("doc_id", "text").join(if_small(roles), "doc_id")
+    rows = (texts.join(roles, "doc_id")
             .select(F.xxhash64("group", "task").alias("place"), "queries", "doc_id", "text"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,7 +198,8 @@ def similar_documents(documents: DataFrame, *, length: int = 5, percent: int = 8
     unique integers; other columns are ignored.
     """
     stage = Stage(documents.sparkSession, "similar")
-    sets = stage.write("sets", shingle_sets(documents, length))
+    texts = stage.write_keyed("texts", documents.select("doc_id", "text"), "doc_id")
+    sets = stage.write("sets", shingle_sets(texts, length))
     distinct = stage.write("distinct", sets.where("set_key is not null").groupBy("set_key", "n_shingles").agg(
         F.min("doc_id").alias("doc_id"), F.first("marks").alias("marks"), F.count("*").alias("copies")))
 
@@ -207,7 +207,7 @@ def similar_documents(documents: DataFrame, *, length: int = 5, percent: int = 8
     first = marks.groupBy("k", "mark").agg(F.min("doc_id").alias("group"), F.count("*").alias("n")).where("n > 1")
     stars = stage.write("stars", marks.join(first, ["k", "mark"]).where(F.col("group") != F.col("doc_id"))
                         .select("group", "doc_id").distinct())
-    near = _verified(documents, stars.select("group", F.col("group").alias("doc_id")).distinct(), stars, length, percent,
+    near = _verified(texts, stars.select("group", F.col("group").alias("doc_id")).distinct(), stars, length, percent,
                      stage, "near")
     tied = components(near, "similar-near")
 
@@ -220,7 +220,7 @@ def similar_documents(documents: DataFrame, *, length: int = 5, percent: int = 8
                          ["set_key", "n_shingles"]).where("doc_id != first").select("doc_id")
     special = stage.write("special", placed.withColumn("repeated", F.lit(False)).unionByName(
         repeated.select("doc_id", F.lit(True).alias("repeated")), allowMissingColumns=True))
-    single = (documents.select("doc_id", "text").join(if_small(special), "doc_id", "left")
+    single = (texts.join(special, "doc_id", "left")
               .where(~F.coalesce("repeated", F.lit(False)))
               .select("text", F.coalesce("component", "doc_id").alias("component"),
                       F.coalesce("block", F.lit(0)).alias("block")))
@@ -254,12 +254,12 @@ def similar_documents(documents: DataFrame, *, length: int = 5, percent: int = 8
         inside = placed.select(F.struct("component", "block").alias(name), "doc_id")
         return groups.join(inside, name, "left").withColumn("doc_id", F.coalesce("doc_id", f"{name}.component"))
 
-    far = _verified(documents, of(asked.select("group").distinct(), "group"),
+    far = _verified(texts, of(asked.select("group").distinct(), "group"),
                     of(asked, "by").select("group", "doc_id").distinct(), length, percent, stage, "far")
     links = near.union(far)
     whole = components(links, "similar")
     moved = stage.write("moved", distinct.join(whole, F.col("doc_id") == F.col("node"), "left")
                         .where("copies > 1 or component is not null")
                         .select("set_key", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
-    return (sets.join(if_small(moved), ["set_key", "n_shingles"], "left")
+    return (sets.join(moved, ["set_key", "n_shingles"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -21,6 +21,10 @@ def if_small(table: DataFrame, row_bytes: int = 64) -> DataFrame:
     return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
 
 
+# Rows given to Python at a time while a table is written, so that workers hold few texts at once.
+_ROWS = 2_000
+
+
 class Stage:
     """Parquet tables written by one run.
 
@@ -32,7 +36,13 @@ class Stage:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         path = scratch_path(self.spark, f"{self.label}-{name}")
-        frame.write.option("compression", "zstd").parquet(path)
+        rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+        before = self.spark.conf.get(rows)
+        self.spark.conf.set(rows, str(min(int(before), _ROWS) if int(before) > 0 else _ROWS))
+        try:
+            frame.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(rows, before)
         self.paths[name] = path
         return self.spark.read.schema(frame.schema).parquet(path)
 
