@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnwise.functions.columns import as_date, day_no
 from churnwise.operators import windows as W
 from churnwise.operators.projections import stamp_loaded_at
-from churnwise.operators.snapshots import company_latest_snapshot
+from churnwise.operators.snapshots import company_latest_snapshot, crm_snapshot_dedup, usage_latest_per_day
 from churnwise.schemas import ACTIVITY_COLUMNS
 
 ATTRIBUTES = ["company_name", "country", "industry_tag", "last_contact_at"]
@@ -60,6 +60,33 @@ def activity_calendar(usage: DataFrame, crm: DataFrame, snapshots: str = "latest
     return _finish(both.withColumn("is_churn_risk", W.churn_from_sum()), loaded_at)
 
 
+def activity_as_of(usage: DataFrame, crm: DataFrame, loaded_at=None, days: int = 7) -> DataFrame:
+    """Calendar activity rows with each company's attributes as they stood on the day.
+
+    One row per company-day of usage (the latest landing wins).  Its attributes and
+    ``crm_date`` come from the company's last CRM snapshot loaded on or before the day,
+    and are NULL before the first one, so a new snapshot changes no earlier row.
+
+    Plan: snapshots and usage lie in one sequence per company, ordered by day, and each
+    usage row takes the last snapshot before it.  No snapshot is paired with days that it
+    does not describe, and both windows share one shuffle.
+    """
+    known = F.struct(F.col("name").alias("company_name"), "country", "industry_tag", "last_contact_at",
+                     F.col("load_date").alias("crm_date"))
+    snapshots = crm_snapshot_dedup(crm).select("company_id", F.col("load_date").alias("date"), known.alias("_crm"))
+    rows = usage_latest_per_day(usage).drop("ds").withColumn("_usage", F.lit(True))
+    company = Window.partitionBy("company_id")
+    so_far = company.orderBy("date", F.col("_usage").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    recent = company.orderBy(day_no("date")).rangeBetween(-(days - 1), 0)
+    out = (rows.unionByName(snapshots, allowMissingColumns=True)
+           .withColumns({"_crm": F.last("_crm", ignorenulls=True).over(so_far),
+                         "active_users_7d": F.sum("active_users").over(recent)})
+           .where("_usage").select("*", "_crm.*").withColumnsRenamed({"date": "activity_date"})
+           .withColumn("is_churn_risk", W.churn_from_sum()))
+    columns = [c for name in ACTIVITY_COLUMNS for c in ([name, "crm_date"] if name == "last_contact_at" else [name])]
+    return stamp_loaded_at(out, loaded_at).select(*columns)
+
+
 def activity_rows(usage: DataFrame, crm: DataFrame, profile: str = "rows8", snapshots: str = "latest",
                   loaded_at=None, as_written: bool = False) -> DataFrame:
     """The row-frame profiles: a 7-row sum and the 8-row rule (``rows8``) or the 7-row

@@ -165,3 +165,25 @@ def company_id_gaps(crm: DataFrame, usage: DataFrame, facts: DataFrame) -> DataF
     gaps = ids.where(F.least("crm_rows", "usage_rows", "event_rows") == 0)
     return (gaps.join(known, (plain("company_id") == F.col("_plain")) & (F.col("crm_rows") == 0), "left")
             .select("company_id", "crm_rows", "usage_rows", "event_rows", "crm_match"))
+
+
+def check_event_rhythm(totals: DataFrame, end, factor: int = 3) -> DataFrame:
+    """Company-days far above or below what is usual for the company on that weekday.
+
+    ``totals`` has company_id, date and events.  Each company has a value for every day
+    from its first one to ``end``, 0 where nothing is given.  What is usual is the median of
+    the same weekday in the eight weeks before, so a single outlier doesn't move it.  Days with
+    fewer than four such weeks, or where nothing is usual, are not judged.
+    """
+    end = F.lit(as_date(end))
+    totals = totals.where(F.col("company_id").isNotNull() & F.col("date").isNotNull() & (F.col("date") <= end))
+    days = totals.groupBy("company_id").agg(F.min("date").alias("first")).select(
+        "company_id", F.explode(F.sequence("first", end)).alias("date"))
+    weekday = Window.partitionBy("company_id", F.weekday("date")).orderBy("date").rowsBetween(-8, -1)
+    before = (days.join(totals, ["company_id", "date"], "left").withColumn("events", F.coalesce("events", F.lit(0)))
+              .withColumn("_before", F.sort_array(F.collect_list("events").over(weekday))).where(F.size("_before") >= 4))
+    lower, upper = (F.element_at("_before", (F.floor(F.size("_before") / 2 + half)).cast("int")) for half in (0.5, 1))
+    judged = before.withColumn("usual_events", (lower + upper) / 2).where("usual_events > 0")
+    kind = (F.when(F.col("events") > factor * F.col("usual_events"), "spike")
+            .when(F.col("events") * factor < F.col("usual_events"), "drop"))
+    return judged.select("company_id", "date", "events", "usual_events", kind.alias("kind")).where("kind is not null")

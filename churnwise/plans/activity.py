@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from churnwise.operators import activity as A
 from churnwise.operators import projections, rollups, snapshots
 from churnwise.operators import windows as W
+from churnwise.plans import periods
+from churnwise.session import scratch_path
 from churnwise.sources import tables
 
 # Load time stamped on every activity row by the standard run.
@@ -146,3 +148,15 @@ def company_history(spark: SparkSession, root: str) -> DataFrame:
 def churn_by_industry(spark: SparkSession, root: str, end=RUN_END, days: int = 7) -> DataFrame:
     """Companies at churn risk, newly at risk and recovered, per day and industry."""
     return A.churn_by_industry(churn_inactive_days(spark, root, end, days), tables.crm_daily(spark, root))
+
+
+def company_activity_as_of(spark: SparkSession, root: str, loaded_at=LOADED_AT) -> DataFrame:
+    """The calendar activity table with the CRM attributes that each company had on each day."""
+    return A.activity_as_of(tables.usage_daily(spark, root), tables.crm_daily(spark, root), loaded_at)
+
+
+def active_companies_any_period(spark: SparkSession, root: str, start=dt.date(2024, 10, 1), end=RUN_END) -> DataFrame:
+    """Distinct active companies in the 7, 28 and 91 days up to each day, from stored daily summaries."""
+    folder = scratch_path(spark, "active-companies")
+    periods.store_summaries(tables.usage_daily(spark, root), folder)
+    return periods.trailing_companies(spark, folder, start, end, (7, 28, 91))

@@ -268,3 +268,29 @@ SELECT date, industry_tag, count(*) AS companies, count(*) FILTER (WHERE risk) A
        count(*) FILTER (WHERE before AND NOT risk) AS recovered
 FROM changes GROUP BY date, industry_tag
 """
+
+COMPANY_ACTIVITY_AS_OF = f"""
+WITH latest AS ({USAGE_LATEST_PER_DAY})
+SELECT u.date AS activity_date, u.company_id, s.name AS company_name, s.country, s.industry_tag, s.last_contact_at,
+       s.load_date AS crm_date, u.active_users, u.events, CAST(r.s7 AS BIGINT) AS active_users_7d,
+       coalesce(r.s7 = 0, false) AS is_churn_risk, {LOADED_AT} AS record_loaded_at
+FROM latest u
+LEFT JOIN LATERAL (
+    SELECT * FROM crm_daily c WHERE c.company_id = u.company_id AND c.load_date <= u.date
+    ORDER BY load_date DESC, last_contact_at DESC NULLS LAST, name DESC NULLS LAST, country DESC NULLS LAST,
+             industry_tag DESC NULLS LAST LIMIT 1) s ON true
+LEFT JOIN LATERAL (
+    SELECT sum(v.active_users) AS s7 FROM latest v
+    WHERE v.company_id = u.company_id AND v.date BETWEEN u.date - 6 AND u.date) r ON true
+"""
+
+# Exact counts; the job's may differ by 5 %.
+ACTIVE_COMPANIES_ANY_PERIOD = f"""
+WITH active AS (SELECT company_id, date FROM ({USAGE_LATEST_PER_DAY}) WHERE active_users > 0),
+days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '2024-10-01', DATE '2025-03-18', INTERVAL 1 DAY) t(d))
+SELECT d.date, CAST(count(DISTINCT CASE WHEN a.date > d.date - 7 THEN company_id END) AS DOUBLE) AS active_7d,
+       CAST(count(DISTINCT CASE WHEN a.date > d.date - 28 THEN company_id END) AS DOUBLE) AS active_28d,
+       CAST(count(DISTINCT company_id) AS DOUBLE) AS active_91d
+FROM days d LEFT JOIN active a ON a.date <= d.date AND a.date > d.date - 91
+GROUP BY d.date
+"""

@@ -22,6 +22,7 @@ from churnwise.plans.quality import HISTORY_END, HISTORY_START
 from churnwise.schemas import USAGE_COLUMNS, USAGE_SCHEMA
 from churnwise.session import remove_scratch, scratch_path
 from churnwise.sinks.files import overwrite_partitions
+from churnwise.sinks.keyed import table_exists
 from churnwise.sources import tables
 
 log = logging.getLogger(__name__)
@@ -65,6 +66,13 @@ def _rows_after_each_day(history: DataFrame, staging: DataFrame, days: DataFrame
     return days.join(new, "ds", "full").withColumn("target_rows", total).where(F.col("records").isNotNull())
 
 
+def _stored_days(spark: SparkSession, folder: str, days: list[dt.date]) -> list[dt.date]:
+    """Which of the run's days have rows in a table from an earlier run."""
+    if not table_exists(spark, folder):
+        return []
+    return [r.ds for r in spark.read.schema("ds date").parquet(folder).where(F.col("ds").isin(days)).distinct().collect()]
+
+
 def run_monitored(spark: SparkSession, usage: DataFrame, bodies: DataFrame, crm: DataFrame,
                   folders: MonitoredFolders, start, end, loaded_at=None, pct: int = 10) -> DataFrame:
     """Run request days ``start`` to ``end`` and return their log, one row per day.
@@ -73,7 +81,8 @@ def run_monitored(spark: SparkSession, usage: DataFrame, bodies: DataFrame, crm:
     already, and ``bodies`` one counted API body per shard, day and page.  A day that
     fails a check is held back: it gets an alert and leaves no row in staging.  Accepted
     rows without a company or date go to quarantine.  The activity table is rebuilt from
-    all staged usage.  Rerunning the same days leaves every table as it was.
+    all staged usage.  Rerunning the same days leaves every table as it was; rerunning a
+    corrected day also takes back its alert and what it had in quarantine.
     """
     start, end = as_date(start), as_date(end)
     landed = scratch_path(spark, "monitored-records")
@@ -91,8 +100,10 @@ def run_monitored(spark: SparkSession, usage: DataFrame, bodies: DataFrame, crm:
     all_days = [r.ds for r in outcomes]
 
     accepted = loads.where(F.col("ds").between(F.lit(start), F.lit(end)) & ~F.col("ds").isin(held_back))
-    overwrite_partitions(quality.passing_usage(accepted), folders.staging, "ds", "parquet", held_back)
-    overwrite_partitions(quality.quarantine_usage(accepted), folders.quarantine, "ds")
+    overwrite_partitions(quality.passing_usage(accepted), folders.staging, "ds", "parquet",
+                         _stored_days(spark, folders.staging, all_days))
+    overwrite_partitions(quality.quarantine_usage(accepted), folders.quarantine, "ds", "parquet",
+                         _stored_days(spark, folders.quarantine, all_days))
     remove_scratch(spark, landed)
 
     history = usage.where(F.col("ds") < F.lit(start))
@@ -108,7 +119,7 @@ def run_monitored(spark: SparkSession, usage: DataFrame, bodies: DataFrame, crm:
     runs = spark.read.schema(ended.schema).parquet(folders.runs).select(*RUN_COLUMNS).where(
         F.col("ds").between(F.lit(start), F.lit(end)))
     overwrite_partitions(runs.where("status = 'failed'").select("ds", "failed_check", "records", "prev_records"),
-                         folders.alerts, "ds")
+                         folders.alerts, "ds", "parquet", _stored_days(spark, folders.alerts, all_days))
     return runs
 
 

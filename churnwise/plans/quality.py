@@ -5,15 +5,19 @@ quarantine and the per-day alert summary."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.functions.columns import as_date
 from churnwise.operators import payloads, quality, rollups
 from churnwise.session import scratch_path
 from churnwise.sinks.files import overwrite_partitions
 from churnwise.sources import tables
 
+log = logging.getLogger(__name__)
+
 HISTORY_START = dt.date(2024, 10, 1)
 STAGED_END = dt.date(2025, 3, 17)
 HISTORY_END = dt.date(2025, 3, 31)
@@ -88,10 +92,17 @@ def usage_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(rejected.schema).parquet(target).select(*rejected.columns)
 
 
-def quality_alerts(spark: SparkSession, root: str, start=HISTORY_START, end=HISTORY_END,
-                   pct: int = 10) -> DataFrame:
-    """Write per request day and check whether it passed and the number of findings to an
-    alerts table, and return it.
+class ChecksFailed(RuntimeError):
+    """A run was stopped by failed checks; ``alerts`` holds the outcome of all checks."""
+
+    def __init__(self, failed: int, alerts: DataFrame):
+        super().__init__(f"{failed} checks failed")
+        self.alerts = alerts
+
+
+def run_checks(spark: SparkSession, root: str, folder: str, start, end, pct: int = 10) -> DataFrame:
+    """Check the landed rows of each request day, store the outcome in an alerts table, and
+    return it.  Raises :class:`ChecksFailed` after storing it if any check failed.
 
     The landed rows of a day are the staged usage rows of that request day plus
     the records of the raw API responses fetched for it.
@@ -102,12 +113,30 @@ def quality_alerts(spark: SparkSession, root: str, start=HISTORY_START, end=HIST
               .unionByName(records.select("ds", "company_id", "date")))
     findings = payloads.payload_findings(counted)
     alerts = quality.quality_alerts(spark, landed, findings, start, end, pct)
-    target = scratch_path(spark, "alerts")
-    overwrite_partitions(alerts, target, "ds")
-    return spark.read.schema(alerts.schema).parquet(target).select(*alerts.columns)
+    overwrite_partitions(alerts, folder, "ds")
+    stored = spark.read.schema(alerts.schema).parquet(folder).select(*alerts.columns).where(
+        F.col("ds").between(F.lit(as_date(start)), F.lit(as_date(end))))
+    if failed := stored.where("status = 'fail'").count():
+        raise ChecksFailed(failed, stored)
+    return stored
+
+
+def quality_alerts(spark: SparkSession, root: str, start=HISTORY_START, end=HISTORY_END,
+                   pct: int = 10) -> DataFrame:
+    """Whether each check of each request day passed, also when failed checks stopped the run."""
+    try:
+        return run_checks(spark, root, scratch_path(spark, "alerts"), start, end, pct)
+    except ChecksFailed as stopped:
+        log.warning("the run was stopped: %s", stopped)
+        return stopped.alerts
 
 
 def company_id_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Company ids missing from the CRM, usage or event data."""
     return quality.company_id_gaps(tables.crm_daily(spark, root), tables.usage_daily(spark, root),
                                    tables.fact_events(spark, root))
+
+
+def event_rhythm_breaks(spark: SparkSession, root: str, end=HISTORY_END, factor: int = 3) -> DataFrame:
+    """Company-days whose de-duplicated events break the company's rhythm of that weekday."""
+    return quality.check_event_rhythm(rollups.deduped_event_totals(tables.fact_events(spark, root)), end, factor)

@@ -4,7 +4,7 @@ The payload constants parse the raw bodies with DuckDB's own JSON functions,
 an independent reading of the same records.
 """
 
-from churnwise.plans.events_sql import UTC_DAILY_EVENT_TOTALS
+from churnwise.plans.events_sql import DEDUPED_EVENT_TOTALS, UTC_DAILY_EVENT_TOTALS
 from churnwise.plans.activity_sql import USAGE_LATEST_CTE
 
 
@@ -203,3 +203,19 @@ FROM counted g LEFT JOIN counted c ON c.plain = g.plain AND c.crm_rows > 0
 WHERE least(g.crm_rows, g.usage_rows, g.event_rows) = 0
 GROUP BY g.company_id, g.crm_rows, g.usage_rows, g.event_rows
 """
+
+EVENT_RHYTHM_BREAKS = f"""
+WITH totals AS (SELECT * FROM ({DEDUPED_EVENT_TOTALS}) WHERE company_id IS NOT NULL AND date <= DATE '2025-03-31'),
+days AS (
+    SELECT company_id, CAST(unnest(generate_series(min(date), DATE '2025-03-31', INTERVAL 1 DAY)) AS DATE) AS date
+    FROM totals GROUP BY company_id),
+filled AS (SELECT company_id, date, coalesce(events, 0) AS events FROM days LEFT JOIN totals USING (company_id, date)),
+judged AS (
+    SELECT d.company_id, d.date, any_value(d.events) AS events, median(b.events) AS usual_events
+    FROM filled d JOIN filled b ON b.company_id = d.company_id AND b.date BETWEEN d.date - 56 AND d.date - 7
+         AND (d.date - b.date) % 7 = 0
+    GROUP BY d.company_id, d.date HAVING count(*) >= 4)
+SELECT company_id, date, CAST(events AS BIGINT) AS events, CAST(usual_events AS DOUBLE) AS usual_events,
+       CASE WHEN events > 3 * usual_events THEN 'spike' ELSE 'drop' END AS kind
+FROM judged WHERE usual_events > 0 AND (events > 3 * usual_events OR events * 3 < usual_events)
+"""

@@ -71,6 +71,14 @@ def events_clustered_write(spark: SparkSession, root: str, buckets: int = 256) -
     return spark.table(name).select(*FACT_COLUMNS)
 
 
+def events_two_way_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write the event facts for lookups by company and by date, and read the table back."""
+    facts = tables.fact_events(spark, root)
+    target = scratch_path(spark, "events-two-way")
+    files.write_two_way(facts, target)
+    return spark.read.schema(facts.schema).parquet(target).select(*FACT_COLUMNS)
+
+
 def insert_activity(spark: SparkSession, root: str, loaded_at=LOADED_AT) -> DataFrame:
     """Try to insert the calendar activity table into an empty keyed target; a batch
     with NULL or repeated keys is refused whole.  Return the target afterwards."""

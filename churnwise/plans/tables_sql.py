@@ -99,3 +99,5 @@ WITH {LATEST_SNAPSHOT_CTE}, activity AS ({_staged_activity("", "2025-04-01 00:00
 {_profile("stg_product_usage_daily", "usage_daily", ["company_id", "date", "active_users", "events"])} UNION ALL
 {_profile("analytics_company_daily_activity", "activity", ACTIVITY_COLUMNS)}
 """
+
+EVENTS_TWO_WAY_WRITE = "SELECT * FROM fact_events"

@@ -88,3 +88,23 @@ def write_clustered(df: DataFrame, table: str, path: str, buckets: int = 256) ->
     """
     (df.repartition(buckets, "company_id").write.mode("overwrite").format("parquet").option("path", path)
      .bucketBy(buckets, "company_id").sortBy("company_id", "date").saveAsTable(table))
+
+
+def write_two_way(df: DataFrame, path: str, files: int | None = None) -> None:
+    """Write event facts so that a lookup by company and one by date each read few files.
+
+    The dates are cut into slices of about equal size, as many as there are files in each,
+    and each slice is spread over its files by company, then date.  So the smallest and
+    largest values that Parquet keeps for each file rule out all but about the square root
+    of the number of files for either filter.  A company with very many rows fills several
+    files of each slice.  By default there is a file for every five million rows, and 64 at
+    least.
+    """
+    day = F.unix_date("date")
+    files = files or max(64, -(-df.count() // 5_000_000))
+    slices = max(round(files ** 0.5), 1)
+    # One border for each slice reaches the driver.
+    borders = df.select(F.percentile_approx(day, [i / slices for i in range(1, slices)] or [1.0], 10_000)).first()[0] or []
+    number = sum((F.when(day > border, 1).otherwise(0) for border in sorted(set(borders))), F.lit(0))
+    order = [number, F.col("company_id"), F.col("date"), F.col("event_id")]
+    (df.repartitionByRange(files, *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path))

@@ -74,6 +74,9 @@ PAIRS = {
                                          tables_sql.ACTIVITY_TABLE_BACKFILL_BY_MONTH),
     "catalog_tables": (tables.catalog_tables, tables_sql.CATALOG_TABLES),
     "monitored_daily_runs": (monitored.monitored_daily_runs, monitored_sql.MONITORED_DAILY_RUNS),
+    "company_activity_as_of": (activity.company_activity_as_of, activity_sql.COMPANY_ACTIVITY_AS_OF),
+    "event_rhythm_breaks": (quality.event_rhythm_breaks, quality_sql.EVENT_RHYTHM_BREAKS),
+    "events_two_way_write": (tables.events_two_way_write, tables_sql.EVENTS_TWO_WAY_WRITE),
     "company_history": (activity.company_history, activity_sql.COMPANY_HISTORY),
     "churn_by_industry": (activity.churn_by_industry, activity_sql.CHURN_BY_INDUSTRY),
     "company_id_gaps": (quality.company_id_gaps, quality_sql.COMPANY_ID_GAPS),
