@@ -22,19 +22,20 @@ WINDOW = 3
 PROSE = 80  # characters outside links in one block that mark a part as running text
 STORY = 200  # characters before reader comments that show that the article isn't among them
 
+# A quote only starts a value right after an equals sign.
+_ATTRIBUTES = r"(?:[^>=]|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+"
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|title|svg|math|iframe|object|select|button|canvas|audio|video)\b"
-    r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    + _ATTRIBUTES + r">.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)(" + _ATTRIBUTES + r")>"
     r"|<[!?/][^>]*>", re.DOTALL | re.IGNORECASE)
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
                     "samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER = frozenset("nav footer aside dialog menu head header".split())
 _ENDS_ITSELF = frozenset("p li dt dd td th tr".split())
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 # Words in an element's class, id or role that mark it as something other than the article.
 _OTHER = frozenset(
     "ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments consent "
@@ -42,6 +43,11 @@ _OTHER = frozenset(
     "navigation newsletter notice notices notification overlay pager pagination paywall popup promo promoted "
     "promotion recommended related replies search share sharing sidebar signup social sponsor sponsored subscribe "
     "subscription tags toolbar widget widgets".split())
+# Words that may stand beside them in a name without changing what it says.
+_PLACES = frozenset(
+    "area articles bar block blocks bottom box button buttons card cards container content footer form group inline inner "
+    "item items left link links list main outer panel post posts right row section site slot stories story text title "
+    "top unit wrap wrapper".split())
 _TOP = frozenset("header masthead topbar".split())
 _REPLIES = frozenset("comment comments disqus replies".split())
 
@@ -110,10 +116,17 @@ class _Page:
         """Whether an element seems to hold something other than the article, and whether that is reader comments."""
         if tag in ("html", "body", "main"):
             return False, False
-        names = {word for m in _NAMES.finditer(attributes)
-                 for word in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
+        values = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in reversed([*_ATTRIBUTE.finditer(attributes)])}
+        hidden = ("hidden" in values or values.get("aria-hidden") == "true"
+                  or re.search(r"display\s*:\s*none", values.get("style", "")))
+        split = lambda name: {word for word in re.split(r"[^a-z]+", name) if word}
+        classes = [split(name) for name in f"{values.get('class', '')} {values.get('role', '')}".split()]
+        # An id may just name a topic, and so may a class inside the article: there each word has to fit.
+        strict = [split(values.get("id", "")), *(classes if self.at.article else [])]
+        names = set().union(*(words for words in strict if words <= _OTHER | _TOP | _PLACES),
+                            *([] if self.at.article else classes))
         top = not self.at.article and (tag == "header" or names & _TOP)
-        other = tag in _NEVER - {"header"} or tag == "form" or top or names & _OTHER or _HIDDEN.search(attributes)
+        other = tag in _NEVER - {"header"} or tag == "form" or top or names & _OTHER or hidden
         return bool(other), bool(names & _REPLIES)
 
     def _read(self, html: str) -> None:
@@ -205,12 +218,27 @@ def _common_parent(page: _Page) -> _Element:
     return found if found.blocks or found.parent is None else found.parent
 
 
+def _teasers(page: _Page) -> set[_Element]:
+    """Short articles under a linked headline beside the page's main article."""
+    articles = [e for e in page.elements if e.tag == "article" and not e.gone]
+    longest = max(articles, key=lambda e: e.size, default=None)
+    inside, linked = set(), {}
+    for element in page.elements:
+        if element is longest or element.parent in inside:
+            inside.add(element)
+    for _, plain, element in page.lines:
+        linked.setdefault(element.article, plain == 0)
+    return {e for e in articles if e not in inside and linked.get(e) and 5 * e.size < longest.size}
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks of text, each with single blanks, joined by blank lines; empty if there is none."""
     if not isinstance(html, str):
         return ""
     page = _Page(html)
-    marked = [(text, plain) for text, plain, element in page.lines if element.article and not element.gone]
+    teasers = _teasers(page)
+    marked = [(text, plain) for text, plain, element in page.lines
+              if element.article and not element.gone and element.article not in teasers]
     if any(plain for _, plain in marked):
         return "\n\n".join(text for text, _ in marked)
     parent = _common_parent(page)

@@ -74,21 +74,24 @@ def drop_site_boilerplate(pages: DataFrame, *, site: str = "source", ratio: floa
                           min_pages: int = 3) -> DataFrame:
     """Pages with their site's boilerplate lines taken out of ``text``; all rows and other columns stay.
 
-    Adds n_lines and n_dropped_lines.  Lines are compared without the blanks around
+    Adds n_lines and n_dropped_lines, in place of columns with these names.  Lines are compared without the blanks around
     them; kept lines are unchanged and in order.  A null text stays null with no
     lines.  Pages without a site have no page total to compare with and stay as they
     are.  Copies of a page lose the lines that its site's other pages share, not their own.
     """
     stage = Stage(pages.sparkSession, "lines")
     found = stage.write("boilerplate", site_boilerplate(pages, site=site, ratio=ratio, min_pages=min_pages))
-    found = _if_small(found, "line_keys").withColumnsRenamed({"site": "_site", "line_keys": "_line_keys"})
+    # Names that no column of the pages has.
+    mark = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in pages.columns))
+    own_site, line_keys, rest = f"{mark}site", f"{mark}line_keys", f"{mark}kept"
+    found = _if_small(found, "line_keys").withColumnsRenamed({"site": own_site, "line_keys": line_keys})
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("_line_keys", F.xxhash64(F.trim(line))))
-    joined = (pages.join(found, pages[site] == F.col("_site"), "left")
-              .withColumn("_kept", F.when(F.col("_line_keys").isNotNull(), kept).otherwise(lines)))
+    kept = F.filter(lines, lambda line: ~F.array_contains(line_keys, F.xxhash64(F.trim(line))))
+    joined = (pages.join(found, pages[site] == F.col(own_site), "left")
+              .withColumn(rest, F.when(F.col(line_keys).isNotNull(), kept).otherwise(lines)))
     return (joined.withColumn("n_lines", F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)))
             .withColumn("n_dropped_lines",
-                        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines) - F.size("_kept")))
-            .withColumn("text", F.when(F.col("n_dropped_lines") > 0, F.array_join("_kept", "\n"))
+                        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines) - F.size(rest)))
+            .withColumn("text", F.when(F.col("n_dropped_lines") > 0, F.array_join(rest, "\n"))
                         .otherwise(F.col("text")))
-            .drop("_site", "_line_keys", "_kept"))
+            .drop(own_site, line_keys, rest))

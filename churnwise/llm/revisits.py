@@ -38,8 +38,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     headers and body.  A resolved revisit has the response's body and headers, updated
     with its own permitted ones; the others have their own headers and no body.
     Captures without an address or a time can't be placed: their revisits get
-    "no response".
+    "no response".  Other columns are ignored; an empty table gives none.
     """
+    captures = captures.select("record_id", "url", "captured_at", "kind", "headers", "body")
     tag = lambda headers: F.regexp_replace(F.try_element_at(headers, F.lit("etag")), r"^W/", "")
     light = captures.select("record_id", canonical_url(F.col("url")).alias("address"), "captured_at", "kind")
     placed = (light.where("address is not null and captured_at is not null")

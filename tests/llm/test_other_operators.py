@@ -45,7 +45,7 @@ def test_revisits_take_the_latest_earlier_response(spark):
             (6, "http://a.org/y", at(9), "revisit", {"etag": "1"}, None), (7, None, None, "revisit", None, None)]
     captures = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, kind string, "
                                            "headers map<string,string>, body string")
-    got = {r["record_id"]: r for r in resolve_revisits(captures).collect()}
+    got = {r["record_id"]: r for r in resolve_revisits(captures.withColumn("refers_to", F.lit(0))).collect()}
     assert {i: (r["refers_to"], r["outcome"], r["body"]) for i, r in got.items()} == {
         2: (1, "resolved", "one"), 4: (3, "changed", None), 5: (3, "no validator", None),
         6: (None, "no response", None), 7: (None, "no response", None)}

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from churnwise.llm.contamination import find_benchmark_passages
 from churnwise.llm.extraction import extract_main_text, main_text
@@ -145,7 +146,10 @@ def test_copied_pages_keep_their_text(spark):
             lines[i % 6] = " ".join(changed)
         rows.append((i, "\n".join([*lines, "All about us"]), "a"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    got = {r["doc_id"]: r["text"] for r in drop_site_boilerplate(docs).collect()}
+    docs = docs.withColumns({"_site": F.lit("x"), "__kept": F.lit(1), "n_lines": F.lit(-1)})
+    cleaned = drop_site_boilerplate(docs)
+    assert cleaned.columns == [*docs.columns, "n_dropped_lines"] and cleaned.first()["n_lines"] > 0
+    got = {r["doc_id"]: r["text"] for r in cleaned.collect()}
     assert got == {i: text.removesuffix("\nAll about us") for i, text, _ in rows}
 
 
@@ -194,6 +198,12 @@ def test_toxicity_of_held_out_texts_and_swapped_groups(spark):
     ("<form id=search-page><div class='no-sidebar'><p>A story without an article element.</p><p>End.</p></div></form>",
      "A story without an article element.\n\nEnd."),
     (f"<article><p>Story.</p></article><div class=comments><article>{'Reply. ' * 90}</article></div>", "Story."),
+    (f"<article><h2 id='social-impact'>Head</h2><p>{'Story. ' * 9}</p><section id='feedback-loops'><p>Loops.</p></section>"
+     "<p data-id='promo-7'>One.</p><p title='The hidden cost'>Two.</p><div class='related-posts'>More</div></article>",
+     f"Head\n\n{('Story. ' * 9).strip()}\n\nLoops.\n\nOne.\n\nTwo."),
+    ("<article><p title=it's>First.</p><p class=\"lead\"\">It's second.</p></article>", "First.\n\nIt's second."),
+    (f"<main><article><p>{'Story. ' * 40}</p></article><article><h3><a href=x>Next one</a></h3><p>Read it.</p></article></main>",
+     ("Story. " * 40).strip()),
     (f"<article><p>{'Story. ' * 40}</p><div class=comments><p>{'Reply. ' * 90}</p></div></article>", ("Story. " * 40).strip()),
 ])
 def test_main_text(html, text):
