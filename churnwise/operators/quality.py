@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import as_date, date_range, day_no, key_violations
+from churnwise.operators.projections import with_utc_date
 from churnwise.operators.rollups import utc_daily_event_totals
 from churnwise.operators.snapshots import usage_latest_per_day
 
@@ -89,6 +90,35 @@ def reconcile_sources(usage: DataFrame, facts: DataFrame) -> DataFrame:
     return both.select("company_id", "date", "api_events", "fact_events", status.alias("status"))
 
 
+def mismatch_causes(usage: DataFrame, facts: DataFrame) -> DataFrame:
+    """Company-days whose plain event totals differ from the usage API's, with the causes of the difference.
+
+    ``duplicate_events`` come from repeated event rows, ``local_date_events`` from events
+    whose New York date is not their UTC date, and the rest is ``unexplained_events``.  The
+    causes add up to the difference; each may be negative.
+
+    Event rows are reduced once, to one row per event id, which then counts on both of its dates.
+    """
+    per_event = (facts.where(F.col("company_id").isNotNull())
+                 .repartition("company_id", "date", "event_id").groupBy("company_id", "date", "event_id")
+                 .agg(F.sum("events").alias("all"), F.max(F.struct("events", "ingested_at", "event_timestamp")).alias("kept"))
+                 .select("company_id", "date", "all", F.col("kept.events").alias("events"), "kept.event_timestamp"))
+    nothing = F.lit(0).cast("long")
+    day = lambda date, api, dashboard, single, utc: F.struct(
+        F.col(date).alias("date"), api.cast("long").alias("api"), dashboard.cast("long").alias("dashboard"),
+        single.cast("long").alias("single"), utc.cast("long").alias("utc"))
+    counted = with_utc_date(per_event).select("company_id", F.explode(F.array(
+        day("date", nothing, F.col("all"), F.col("events"), nothing),
+        day("utc_date", nothing, nothing, nothing, F.col("events")))).alias("day"))
+    api = usage_latest_per_day(usage).select("company_id", day("date", F.col("events"), nothing, nothing, nothing).alias("day"))
+    totals = counted.union(api).select("company_id", "day.*").groupBy("company_id", "date").agg(*(
+        F.coalesce(F.sum(name), nothing).alias(name) for name in ("api", "dashboard", "single", "utc")))
+    return totals.where("dashboard != api").select(
+        "company_id", "date", F.col("api").alias("api_events"), F.col("dashboard").alias("dashboard_events"),
+        (F.col("dashboard") - F.col("single")).alias("duplicate_events"),
+        (F.col("single") - F.col("utc")).alias("local_date_events"), (F.col("utc") - F.col("api")).alias("unexplained_events"))
+
+
 def check_event_spikes(totals: DataFrame, factor: int = 3, days: int = 7, min_days: int = 3) -> DataFrame:
     """Company-days whose events exceed ``factor`` times the mean of the previous
     ``days`` calendar days, given at least ``min_days`` such days.

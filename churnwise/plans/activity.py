@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import activity as A
-from churnwise.operators import projections, rollups, snapshots
+from churnwise.operators import projections, retention, rollups, snapshots
 from churnwise.operators import windows as W
 from churnwise.plans import periods
 from churnwise.session import scratch_path
@@ -160,3 +160,13 @@ def active_companies_any_period(spark: SparkSession, root: str, start=dt.date(20
     folder = scratch_path(spark, "active-companies")
     periods.store_summaries(tables.usage_daily(spark, root), folder)
     return periods.trailing_companies(spark, folder, start, end, (7, 28, 91))
+
+
+def company_retention(spark: SparkSession, root: str, end=RUN_END) -> DataFrame:
+    """By month of first use, the companies still active in each later month and their user-days."""
+    return retention.company_retention(tables.usage_daily(spark, root), end)
+
+
+def churn_contact_outcomes(spark: SparkSession, root: str, end=RUN_END, days: int = 7) -> DataFrame:
+    """Each period of churn risk with the contacts during it and when usage returned."""
+    return retention.contact_outcomes(tables.usage_daily(spark, root), tables.crm_daily(spark, root), end, days)

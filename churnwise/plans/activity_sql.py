@@ -294,3 +294,35 @@ SELECT d.date, CAST(count(DISTINCT CASE WHEN a.date > d.date - 7 THEN company_id
 FROM days d LEFT JOIN active a ON a.date <= d.date AND a.date > d.date - 91
 GROUP BY d.date
 """
+
+COMPANY_RETENTION = f"""
+WITH active AS (SELECT company_id, date_trunc('month', date) AS month, active_users FROM ({USAGE_LATEST_PER_DAY})
+                WHERE active_users > 0 AND date <= DATE '2025-03-17'),
+firsts AS (SELECT company_id, min(month) AS cohort_month FROM active GROUP BY company_id),
+grid AS (SELECT DISTINCT cohort_month, CAST(m AS DATE) AS month FROM firsts,
+         unnest(generate_series(CAST(cohort_month AS TIMESTAMP), TIMESTAMP '2025-03-01', INTERVAL 1 MONTH)) AS t(m)),
+rows AS (
+    SELECT g.*, (SELECT count(*) FROM firsts f WHERE f.cohort_month = g.cohort_month) AS companies,
+        (SELECT count(DISTINCT a.company_id) FROM active a JOIN firsts f USING (company_id)
+         WHERE f.cohort_month = g.cohort_month AND a.month = g.month) AS active_companies,
+        (SELECT coalesce(sum(a.active_users), 0) FROM active a JOIN firsts f USING (company_id)
+         WHERE f.cohort_month = g.cohort_month AND a.month = g.month) AS user_days
+    FROM grid g)
+SELECT CAST(cohort_month AS DATE) AS cohort_month, month, companies, active_companies, CAST(user_days AS BIGINT) AS user_days,
+       active_companies / companies AS retained
+FROM rows
+"""
+
+CHURN_CONTACT_OUTCOMES = f"""
+WITH risk AS (SELECT company_id, date FROM ({CHURN_INACTIVE_DAYS}) WHERE is_churn_risk),
+numbered AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY company_id ORDER BY date) AS INTEGER) AS run FROM risk),
+periods AS (SELECT company_id, min(date) AS risk_from, max(date) AS risk_to FROM numbered GROUP BY company_id, run),
+contacts AS (SELECT DISTINCT company_id, last_contact_at FROM crm_daily WHERE CAST(last_contact_at AS DATE) <= load_date),
+joined AS (
+    SELECT p.company_id, risk_from, risk_to, CASE WHEN risk_to < DATE '2025-03-17' THEN risk_to + 1 END AS returned_on,
+           count(last_contact_at) AS contacts, min(last_contact_at) AS first_contact_at
+    FROM periods p LEFT JOIN contacts c
+      ON c.company_id = p.company_id AND CAST(last_contact_at AS DATE) BETWEEN risk_from AND risk_to
+    GROUP BY ALL)
+SELECT *, CAST(returned_on - CAST(first_contact_at AS DATE) AS INTEGER) AS days_to_return FROM joined
+"""

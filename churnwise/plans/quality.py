@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import as_date
-from churnwise.operators import payloads, quality, rollups
+from churnwise.operators import matching, payloads, quality, rollups
+from churnwise.operators.snapshots import company_latest_snapshot
+from churnwise.schemas import USAGE_COLUMNS
 from churnwise.session import scratch_path
 from churnwise.sinks.files import overwrite_partitions
 from churnwise.sources import tables
@@ -66,6 +68,13 @@ def usage_event_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return quality.reconcile_sources(tables.usage_daily(spark, root), tables.fact_events(spark, root))
 
 
+def usage_event_mismatch_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Why event totals differ from the usage API's, over stored usage and raw API responses together."""
+    records = payloads.usage_records(tables.usage_responses(spark, root)).select(*USAGE_COLUMNS)
+    usage = tables.usage_daily(spark, root).select(*USAGE_COLUMNS).unionByName(records)
+    return quality.mismatch_causes(usage, tables.fact_events(spark, root))
+
+
 def event_spike_check(spark: SparkSession, root: str, factor: int = 3) -> DataFrame:
     """Company-days whose event total exceeds ``factor`` times the mean of the previous 7 days."""
     totals = rollups.daily_event_totals(tables.fact_events(spark, root))
@@ -140,3 +149,8 @@ def company_id_gaps(spark: SparkSession, root: str) -> DataFrame:
 def event_rhythm_breaks(spark: SparkSession, root: str, end=HISTORY_END, factor: int = 3) -> DataFrame:
     """Company-days whose de-duplicated events break the company's rhythm of that weekday."""
     return quality.check_event_rhythm(rollups.deduped_event_totals(tables.fact_events(spark, root)), end, factor)
+
+
+def crm_duplicate_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Companies probably entered twice: pairs of ids whose latest CRM names are within two edits."""
+    return matching.duplicate_companies(company_latest_snapshot(tables.crm_daily(spark, root)))

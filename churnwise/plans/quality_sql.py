@@ -4,7 +4,7 @@ The payload constants parse the raw bodies with DuckDB's own JSON functions,
 an independent reading of the same records.
 """
 
-from churnwise.plans.events_sql import DEDUPED_EVENT_TOTALS, UTC_DAILY_EVENT_TOTALS
+from churnwise.plans.events_sql import DAILY_EVENT_TOTALS, DEDUPED_EVENT_TOTALS, UTC_DAILY_EVENT_TOTALS
 from churnwise.plans.activity_sql import USAGE_LATEST_CTE
 
 
@@ -219,3 +219,29 @@ SELECT company_id, date, CAST(events AS BIGINT) AS events, CAST(usual_events AS
        CASE WHEN events > 3 * usual_events THEN 'spike' ELSE 'drop' END AS kind
 FROM judged WHERE usual_events > 0 AND (events > 3 * usual_events OR events * 3 < usual_events)
 """
+
+USAGE_EVENT_MISMATCH_CAUSES = f"""
+WITH landed AS (
+    SELECT company_id, date, active_users, events, ds FROM usage_daily
+    UNION ALL SELECT company_id, date, active_users, events, ds FROM ({USAGE_RECORDS})),
+api AS (
+    SELECT company_id, date, events FROM (
+        SELECT *, row_number() OVER (PARTITION BY company_id, date ORDER BY ds DESC NULLS LAST,
+                                     active_users DESC NULLS LAST, events DESC NULLS LAST) AS rn
+        FROM landed WHERE date IS NOT NULL) WHERE rn = 1),
+totals AS (
+    SELECT 'api' AS kind, * FROM api
+    UNION ALL SELECT 'all', * FROM ({DAILY_EVENT_TOTALS})
+    UNION ALL SELECT 'single', * FROM ({DEDUPED_EVENT_TOTALS})
+    UNION ALL SELECT 'utc', * FROM ({UTC_DAILY_EVENT_TOTALS})),
+wide AS (
+    SELECT company_id, date,
+        CAST(coalesce(sum(events) FILTER (WHERE kind = 'api'), 0) AS BIGINT) AS api_events,
+        CAST(coalesce(sum(events) FILTER (WHERE kind = 'all'), 0) AS BIGINT) AS dashboard_events,
+        CAST(coalesce(sum(events) FILTER (WHERE kind = 'single'), 0) AS BIGINT) AS single,
+        CAST(coalesce(sum(events) FILTER (WHERE kind = 'utc'), 0) AS BIGINT) AS utc
+    FROM totals WHERE company_id IS NOT NULL GROUP BY company_id, date)
+SELECT company_id, date, api_events, dashboard_events, dashboard_events - single AS duplicate_events,
+       single - utc AS local_date_events, utc - api_events AS unexplained_events
+FROM wide WHERE dashboard_events <> api_events
+"""

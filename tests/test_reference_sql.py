@@ -80,6 +80,9 @@ PAIRS = {
     "company_history": (activity.company_history, activity_sql.COMPANY_HISTORY),
     "churn_by_industry": (activity.churn_by_industry, activity_sql.CHURN_BY_INDUSTRY),
     "company_id_gaps": (quality.company_id_gaps, quality_sql.COMPANY_ID_GAPS),
+    "company_retention": (activity.company_retention, activity_sql.COMPANY_RETENTION),
+    "churn_contact_outcomes": (activity.churn_contact_outcomes, activity_sql.CHURN_CONTACT_OUTCOMES),
+    "usage_event_mismatch_causes": (quality.usage_event_mismatch_causes, quality_sql.USAGE_EVENT_MISMATCH_CAUSES),
     "late_event_effect": (events.late_event_effect, events_sql.LATE_EVENT_EFFECT),
 }
 
