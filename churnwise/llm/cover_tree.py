@@ -9,8 +9,10 @@ that lies wholly within the threshold is counted at once, and only the rest is o
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -22,6 +24,7 @@ from churnwise.llm.staging import Stage
 
 BLOCK = 4096
 PIVOTS = 64
+SQUAD_BYTES = 64 << 20  # vectors of the blocks that one task holds of each of the two sides it compares
 _SMALL = 1 << 16  # pairs of nodes with fewer member pairs are compared directly
 _TINY = 1 << 10  # and with fewer still, many at a time
 _SLACK = 1e-3  # for bounds, which use single precision
@@ -186,11 +189,26 @@ def similar_vectors(embeddings: DataFrame, *, cosine: float = 0.95) -> DataFrame
         apart = float(np.linalg.norm(pivots[a[0]][a[1]] - pivots[b[0]][b[1]]))
         return apart <= cells[a][1] + cells[b][1] + reach
 
-    partners = {a: [b for b in cells if meets(a, b)] for a in cells}
+    partners = {a: {b for b in cells if meets(a, b)} for a in cells}
     split = F.create_map(*[x for (size, pivot), n in parts.items() for x in (F.lit(f"{size} {pivot}"), F.lit(n))]) \
         if parts else F.create_map(F.lit(""), F.lit(1))
     blocks = dealt.withColumn("part", F.pmod(F.xxhash64("vec_id"), split[F.concat_ws(" ", "size", "pivot")]).cast("int"))
 
+    # Blocks are numbered cell by cell and gathered in squads.  A task compares two squads, so a
+    # tree is sent once for each squad, not for each block.
+    first, count = {}, 0
+    for cell in sorted(cells):
+        first[cell], count = count, count + parts[cell]
+    largest = BLOCK * 8 * max((size for size, _ in cells), default=1)
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+    squad = max(1, min(SQUAD_BYTES // largest, math.ceil(count / math.sqrt(2 * tasks))))
+    squads = {cell: range(first[cell] // squad, (first[cell] + parts[cell] - 1) // squad + 1) for cell in cells}
+    members: dict[int, set] = {}
+    for cell, numbers in squads.items():
+        for number in numbers:
+            members.setdefault(number, set()).add(cell)
+    rivals = {number: sorted({n for cell in own for b in partners[cell] for n in squads[b]}) for number, own in members.items()}
+
     def plant(group: pd.DataFrame) -> pd.DataFrame:
         tree = CoverTree(group["vec_id"].to_numpy(), np.stack([np.frombuffer(v) for v in group["vector"]]))
         tree.light = None  # made again from the exact vectors
@@ -202,25 +220,35 @@ def similar_vectors(embeddings: DataFrame, *, cosine: float = 0.95) -> DataFrame
     def pair(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, pivot, part, tree in batch.itertuples(index=False, name=None):
-                own = (size, pivot, part)
-                for cell in partners[size, pivot]:
-                    for other in range(parts[cell]):
-                        yield pd.DataFrame({"pair": [str(sorted([own, (*cell, other)]))], "own": [str(own)], "tree": [tree]})
+                number = first[size, pivot] + part
+                for other in rivals[number // squad]:
+                    yield pd.DataFrame({"low": [min(number // squad, other)], "high": [max(number // squad, other)],
+                                        "block": [number], "size": [size], "pivot": [pivot], "tree": [tree]})
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        grown = [pickle.loads(t) for t in group.sort_values("own")["tree"]]
-        for tree in grown:
+        low, high = group["low"].iloc[0], group["high"].iloc[0]
+        grown = []
+        for block, size, pivot, tree in group[["block", "size", "pivot", "tree"]].itertuples(index=False, name=None):
+            tree = pickle.loads(tree)
             tree.light = tree.vectors.astype(np.float32)
-        a, b = grown[0], grown[-1]
-        counts_a, counts_b, ties = linked(a, b, cosine)
-        ids, counts = (a.ids, counts_a) if a is b else (np.append(a.ids, b.ids), np.append(counts_a, counts_b))
-        some = counts > 0
-        tied = {(max(x, y), min(x, y)) for x, y in ties if x != y}
-        return pd.concat([pd.DataFrame({"vec_id": ids[some], "n": counts[some]}),
-                          pd.DataFrame(list(tied), columns=["vec_id", "other"])])[["vec_id", "n", "other"]].astype("Int64")
-
-    found = stage.write("links", trees.mapInPandas(pair, "pair string, own string, tree binary")
-                        .groupBy("pair").applyInPandas(compare, "vec_id long, n long, other long"))
+            grown.append((block, (size, pivot), tree))
+        linking, numbers, tied = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)], set()
+        for (i, cell, a), (j, other, b) in product(grown, grown):
+            if i > j or (i // squad, j // squad) != (low, high) or other not in partners[cell]:
+                continue
+            counts_a, counts_b, ties = linked(a, b, cosine)
+            ids, counts = (a.ids, counts_a) if a is b else (np.append(a.ids, b.ids), np.append(counts_a, counts_b))
+            linking.append(ids[counts > 0])
+            numbers.append(counts[counts > 0])
+            tied |= {(max(x, y), min(x, y)) for x, y in ties if x != y}
+        linking, pairs = np.concatenate(linking), np.array(list(tied), dtype=np.int64).reshape(-1, 2)
+        out = pd.DataFrame({"vec_id": np.append(linking, pairs[:, 0]), "n": np.append(np.concatenate(numbers), pairs[:, 0]),
+                            "other": np.append(linking, pairs[:, 1])}, dtype="Int64")
+        counted = np.arange(len(out)) < len(linking)
+        return out.assign(n=out["n"].where(counted), other=out["other"].where(~counted))
+
+    found = stage.write("links", trees.mapInPandas(pair, "low int, high int, block int, size int, pivot int, tree binary")
+                        .groupBy("low", "high").applyInPandas(compare, "vec_id long, n long, other long"))
     groups = components(found.where("other is not null").select("vec_id", "other"), "vectors")
     counts = found.where("n is not null").groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     return (rows.select("vec_id").join(counts, "vec_id", "left")
