@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import activity as A
-from churnwise.operators import projections, retention, rollups, snapshots
+from churnwise.operators import forecast, projections, retention, rollups, snapshots
 from churnwise.operators import windows as W
 from churnwise.plans import periods
 from churnwise.session import scratch_path
@@ -170,3 +170,8 @@ def company_retention(spark: SparkSession, root: str, end=RUN_END) -> DataFrame:
 def churn_contact_outcomes(spark: SparkSession, root: str, end=RUN_END, days: int = 7) -> DataFrame:
     """Each period of churn risk with the contacts during it and when usage returned."""
     return retention.contact_outcomes(tables.usage_daily(spark, root), tables.crm_daily(spark, root), end, days)
+
+
+def churn_forecast(spark: SparkSession, root: str, as_of=dt.date(2025, 3, 3), horizon: int = 14) -> DataFrame:
+    """The chance that each company shows no usage in the ``horizon`` days after ``as_of``."""
+    return forecast.silence_forecast(tables.usage_daily(spark, root), as_of, horizon)
