@@ -1,15 +1,17 @@
-"""A full-text index of word sequences that is searched backwards.
+"""A compressed full-text index of word sequences that is searched backwards.
 
-The index holds the last column of the sorted rotations of a text in a wavelet matrix:
-one bit vector per bit of the word numbers, with the number of set bits before each
-block of 64.  Many patterns are searched at the same time.
+The index holds only the word before each suffix, in the order of the suffixes, as a
+wavelet matrix: one bit vector per bit of the word numbers, with the number of set bits
+before each block of 64.  That takes one and a half bits for each bit of a word number,
+about four bytes a word, besides the list of different words.  Neither the indexed text
+nor the places of its suffixes are kept.  Many places are searched at the same time.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-_SEED = 16
+_LONGEST = 32
 
 
 class _Bits:
@@ -19,7 +21,7 @@ class _Bits:
         padded = np.zeros((len(bits) // 64 + 1) * 64, dtype=np.uint8)
         padded[:len(bits)] = bits
         self.words = np.packbits(padded, bitorder="little").view(np.uint64)
-        self.before = np.append(0, np.cumsum(np.bitwise_count(self.words), dtype=np.int64))
+        self.before = np.append(0, np.cumsum(np.bitwise_count(self.words), dtype=np.int32)).astype(np.int32)
         self.zeros = len(bits) - int(bits.sum())
 
     def rank0(self, places: np.ndarray) -> np.ndarray:
@@ -29,41 +31,35 @@ class _Bits:
 
 
 class FMIndex:
-    """Index of several word sequences, for patterns of up to 32 words.
+    """Index of several word sequences, for matches of up to 32 words.
 
-    ``segments`` are arrays of 64-bit word keys.  ``starts`` holds the place of each
-    one's first word in the indexed text.
+    ``segments`` are arrays of 64-bit word keys; no match reaches over their borders.
     """
 
     def __init__(self, segments: list[np.ndarray]):
         sizes = np.array([len(s) + 1 for s in segments])
-        self.starts = np.cumsum(sizes) - sizes
-        _, numbers = np.unique(np.concatenate(segments), return_inverse=True)
-        self.text = np.zeros(int(sizes.sum()), dtype=np.int64)  # zeros part the segments
-        inside = np.ones(len(self.text), dtype=bool)
-        inside[self.starts + sizes - 1] = False
-        self.text[inside] = numbers + 1
-        rank = self.text
-        for step in (1, 2, 4, 8, _SEED):
-            if step == _SEED:
-                self.seeds = rank
-            following = np.append(rank[step:], np.zeros(step, dtype=np.int64))
+        self.vocabulary, numbers = np.unique(np.concatenate(segments), return_inverse=True)
+        text = np.zeros(int(sizes.sum()), dtype=np.int64)  # zeros part the segments
+        inside = np.ones(len(text), dtype=bool)
+        inside[np.cumsum(sizes) - 1] = False
+        text[inside] = numbers + 1
+        rank, known = text, 1
+        while known < _LONGEST:
+            following = np.append(rank[known:], np.zeros(known, dtype=np.int64))
             _, rank = np.unique(rank * (int(rank.max()) + 1) + following, return_inverse=True)
-        self.places = np.argsort(rank, kind="stable")
-        # Intervals of all patterns of _SEED words, where searches start.
-        self.seed_bounds = np.searchsorted(self.seeds[self.places], np.arange(int(self.seeds.max()) + 2))
-        last = self.text[self.places - 1]
-        levels = max(int(self.text.max()).bit_length(), 1)
-        symbols = np.arange(int(self.text.max()) + 1)
-        first = np.searchsorted(np.sort(self.text), symbols)
+            known *= 2
+        last = text[np.argsort(rank, kind="stable") - 1]
+        symbols = np.arange(len(self.vocabulary) + 2)
+        first = np.searchsorted(np.sort(text), symbols)
         self.levels, origin = [], np.zeros(len(symbols), dtype=np.int64)
-        for level in range(levels - 1, -1, -1):
+        for level in range(int(symbols[-1]).bit_length() - 1, -1, -1):
             ones = (last >> level) & 1 == 1
             bits = _Bits(ones)
             self.levels.append((level, bits))
             origin = self._descend(bits, (symbols >> level) & 1 == 1, origin)
             last = np.concatenate([last[~ones], last[ones]])
         self.shift = first - origin
+        self.size = len(text)
 
     @staticmethod
     def _descend(bits: _Bits, ones: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -78,18 +74,23 @@ class FMIndex:
         both = both + self.shift[ones]
         return both[:len(low)], both[len(low):]
 
-    def earlier(self, starts: np.ndarray, length: int) -> np.ndarray:
-        """Whether the ``length`` words (16 to 32) at each place of the text also start at an earlier place."""
-        seed = self.seeds[starts + length - _SEED]
-        low, high, open_ones = self.seed_bounds[seed], self.seed_bounds[seed + 1], np.arange(len(starts))
-        for back in range(length - _SEED, -1, -1):
-            if back < length - _SEED:
-                low, high = self.extend(self.text[starts[open_ones] + back], low, high)
-            more = high - low > 1  # a pattern found once is only the text's own place
-            open_ones, low, high = open_ones[more], low[more], high[more]
-        result = np.zeros(len(starts), dtype=bool)
-        if len(open_ones):
-            # The end of the last interval may lie behind the last place.
-            first = np.minimum.reduceat(np.append(self.places, len(self.text)), np.stack([low, high], axis=1).ravel())[::2]
-            result[open_ones] = first < starts[open_ones]
-        return result
+    def matching(self, words: np.ndarray, ends: np.ndarray, most: int, times: int = 2) -> tuple[np.ndarray, np.ndarray]:
+        """Matching statistics of streamed words: how many of the ``most`` words before each of ``ends``
+        are found together at least ``times`` times in the index, and where their interval begins.
+
+        Equal strings of ``most`` words have the same interval, different ones never do.
+        """
+        symbols = np.searchsorted(self.vocabulary, words)
+        symbols[symbols == len(self.vocabulary)] = 0
+        symbols = np.where(self.vocabulary[symbols] == words, symbols + 1, len(self.vocabulary) + 1)
+        lengths, lows, highs = (np.full(len(ends), n, dtype=np.int64) for n in (0, 0, self.size))
+        live = np.arange(len(ends))
+        for length in range(1, most + 1):
+            symbol = symbols[ends[live] - length]
+            # Places with the same match so far and the same word before it go on together.
+            _, one, group = np.unique(lows[live] * len(self.shift) + symbol, return_index=True, return_inverse=True)
+            low, high = self.extend(symbol[one], lows[live[one]], highs[live[one]])
+            found = (high - low >= times)[group]
+            live, group = live[found], group[found]
+            lengths[live], lows[live], highs[live] = length, low[group], high[group]
+        return lengths, lows

@@ -4,8 +4,9 @@ Windows of a set number of words are compared.  Each belongs to an anchor, the
 smallest key among its five-word runs, so equal windows have equal anchors.  A run of
 windows with one anchor is a segment.  Segments whose anchor occurs nowhere else are
 new; repeats of a whole segment are known from its key.  The words of the remaining
-segments are gathered by anchor into shards; each shard's segments are indexed, and
-streamed backwards through the index to find the windows that occur earlier.
+segments are gathered by anchor into shards.  Each shard has a compressed index of its
+segments; they are streamed backwards through it, which gives the length of the repeated
+string before each word, and windows where it reaches the full length are repeats.
 """
 
 from __future__ import annotations
@@ -123,11 +124,16 @@ def repeated_ranges(texts: DataFrame, stage: Stage, window: int) -> DataFrame:
 
         def found() -> pd.DataFrame:
             held.sort(key=lambda row: row[:2])
-            index = FMIndex([words for _, _, words in held])
-            counts = np.array([len(words) - window + 1 for _, _, words in held])
+            segments = [words for _, _, words in held]
+            sizes = np.array([len(words) for words in segments])
+            counts = sizes - window + 1
             segment = np.repeat(np.arange(len(held)), counts)
             inner = np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
-            again = np.flatnonzero(index.earlier(index.starts[segment] + inner, window))
+            ends = (np.cumsum(sizes) - sizes)[segment] + inner + window
+            lengths, places = FMIndex(segments).matching(np.concatenate(segments), ends, window)
+            whole = np.flatnonzero(lengths == window)
+            # The windows are in order, so the first one of each interval is the earliest of its kind.
+            again = np.delete(whole, np.unique(places[whole], return_index=True)[1])
             docs, starts = (np.array([row[i] for row in held], dtype=np.int64) for i in (0, 1))
             first = starts[segment[again]] + inner[again]
             return pd.DataFrame({"doc_id": docs[segment[again]], "first": first, "end": first + window})

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnwise.llm.contamination import find_benchmark_passages
 from churnwise.llm.extraction import extract_main_text, main_text
+from churnwise.llm.fm_index import FMIndex
 from churnwise.llm.lines import drop_site_boilerplate
 from churnwise.llm.packing import hilbert_keys, pack_documents
 from churnwise.llm.passages import drop_repeated_passages
@@ -75,6 +76,27 @@ def test_repeated_passages(documents, texts):
     assert got == want
 
 
+def test_matching_statistics():
+    """Lengths of repeated strings before each word, against a search of all indexed strings."""
+    draw = np.random.default_rng(4)
+    segments = [draw.integers(1, 4, size=n).astype(np.uint64) for n in (1, 7, 30, 64, 65, 200)]
+    index = FMIndex(segments)
+    streamed = np.concatenate([draw.integers(1, 5, size=150).astype(np.uint64), segments[3], segments[3]])  # 4 is not indexed
+    for most, times in ((6, 1), (6, 2), (20, 1), (32, 1)):
+        ends = np.arange(most, len(streamed) + 1)
+        found = [0] * len(ends)
+        for i, end in enumerate(ends):
+            for length in range(1, most + 1):
+                part = streamed[end - length:end].tolist()
+                if sum(s[k:k + length].tolist() == part for s in segments for k in range(len(s) - length + 1)) < times:
+                    break
+                found[i] = length
+        lengths, places = index.matching(streamed, ends, most, times)
+        assert lengths.tolist() == found
+        whole = {(tuple(streamed[e - most:e].tolist()), p) for e, n, p in zip(ends, lengths, places, strict=True) if n == most}
+        assert len(whole) == len({w for w, _ in whole}) == len({p for _, p in whole})
+
+
 def test_packed_ids_round_trip(documents, texts):
     from tokenizers import Tokenizer
 
