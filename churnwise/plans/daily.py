@@ -7,9 +7,9 @@ A run for request days ``start`` to ``end``:
    JSON or holds a ``usage`` that is null or not an array;
 3. lands the normalized records of each request day under that day, replacing
    an earlier landing, and checks that every requested day landed records;
-4. quarantines the run's landed rows without a company or date (earlier rows
-   were set aside by their own runs) and stages the stored usage plus
-   everything landed, one row per company-day (the latest landing wins);
+4. quarantines rows without a company or date, stored ones too, and stages the
+   stored usage plus everything landed, one row per company-day (the latest
+   landing wins);
 5. upserts the calendar activity rows of the run's dates into the target:
    the requested days and the six days after each landed record's date.
 
@@ -138,17 +138,19 @@ def staged_usage(spark: SparkSession, stored_usage: DataFrame, landing: str) ->
 
 
 def run_daily(spark: SparkSession, folders: RunFolders, bodies: DataFrame, stored_usage: DataFrame,
-              start, end=None, loaded_at=None, crm_start=None, crm_end=None) -> list[dt.date]:
+              start, end=None, loaded_at=None, crm_start=None, crm_end=None, crm: DataFrame | None = None) -> list[dt.date]:
     """Run the daily job for request days ``start`` to ``end`` (default ``start``).
 
-    Returns the activity dates it rewrote.  Raises :class:`RunFailed` when the
-    run stops; nothing is written when a body is unreadable.
+    CRM files dated ``crm_start`` to ``crm_end`` are loaded first, unless ``crm`` gives
+    the CRM staging rows of an earlier load.  Returns the activity dates it rewrote.
+    Raises :class:`RunFailed` when the run stops; nothing is written when a body is unreadable.
     """
     start = as_date(start)
     end = as_date(end) if end is not None else start
     days = day_list(start, end)
     check_bodies(bodies, days)
-    crm = load_crm(spark, folders, crm_start, crm_end)
+    if crm is None:
+        crm = load_crm(spark, folders, crm_start, crm_end)
     landed = ingest_usage(spark, bodies, folders.landing, start, end)
 
     usage = staged_usage(spark, stored_usage, folders.landing)
@@ -171,11 +173,15 @@ def backfill(spark: SparkSession, folders: RunFolders, bodies: DataFrame, stored
     """Run the daily job for each request day from ``start`` to ``end`` in order.
 
     Stops at the first failing day and returns it (``None`` when every day
-    succeeded); the writes of the earlier days stay.
+    succeeded); the writes of the earlier days stay.  The CRM files are loaded once,
+    by the first day.
     """
+    crm = None
     for day in day_list(start, end):
         try:
-            run_daily(spark, folders, bodies, stored_usage, day, day, loaded_at)
+            run_daily(spark, folders, bodies, stored_usage, day, day, loaded_at, crm=crm)
+            if crm is None:
+                crm = spark.read.parquet(folders.crm_staging).select(*CRM_COLUMNS)
         except RunFailed as failed:
             log.warning("backfill stopped at %s: %s", day, failed)
             return day

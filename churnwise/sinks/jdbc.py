@@ -17,7 +17,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
     ``mode="overwrite"`` truncates the table rather than dropping it, so its
     keys, indexes and grants stay.
     """
-    writer = (df.coalesce(connections).write.format("jdbc").mode(mode)
+    writer = (df.repartition(connections).write.format("jdbc").mode(mode)
               .option("url", url).option("dbtable", table)
               .option("batchsize", batch_size).option("truncate", "true")
               .option("isolationLevel", "READ_COMMITTED"))

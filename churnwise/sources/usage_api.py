@@ -132,7 +132,7 @@ def fetch_usage(spark: SparkSession, transport: Transport, shards: list[str], st
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for shard, day in zip(batch["shard"], batch["ds"]):
-                rows = list(fetch_day(transport, shard, as_date(day), token, max_attempts, max_wait_seconds))
-                yield pd.DataFrame(rows, columns=["shard", "ds", "page", "body"])
+                for page in fetch_day(transport, shard, as_date(day), token, max_attempts, max_wait_seconds):
+                    yield pd.DataFrame([page], columns=["shard", "ds", "page", "body"])
 
     return units.mapInPandas(fetch_partition, PAGE_SCHEMA)

@@ -93,7 +93,7 @@ def merge_event_batch(batch: DataFrame, state_root: str, rollup_root: str,
         old = (read_partitioned(spark, state_root, STATE_SCHEMA)
                .where(F.col("date").isin(sorted({d for d, _ in touched}))
                       & F.col("bucket").isin(sorted({b for _, b in touched})))
-               .join(F.broadcast(pairs), ["date", "bucket"], "left_semi"))
+               .join(pairs, ["date", "bucket"], "left_semi"))
         merged = greatest_per_event(old.drop("bucket").unionByName(per_event.drop("bucket"))).withColumn(
             "bucket", company_bucket(buckets))
         staged = scratch_path(spark, "event-state")

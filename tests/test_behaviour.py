@@ -293,3 +293,21 @@ def test_daily_run_quarantines_lands_upserts_and_reruns_unchanged(spark, scratch
     again = sorted(tuple(r) for r in keyed.read_keyed(spark, folders.target, ACTIVITY_SCHEMA).collect())
     assert again == first
     assert spark.read.parquet(folders.quarantine).count() == 1
+
+
+def test_backfill_loads_crm_files_once_and_stops_at_the_failing_day(spark, scratch, monkeypatch):
+    folders = daily.RunFolders(*(os.path.join(scratch, n) for n in
+                                 ("crm_files", "crm_staging", "landing", "quarantine", "target")))
+    os.makedirs(folders.crm_files)
+    with open(os.path.join(folders.crm_files, "crm_2025-03-17.csv"), "w") as f:  # a made-up CRM snapshot
+        f.write("company_id,name,country,industry_tag,last_contact_at\nC1,One,us,SaaS,2025-03-01 09:00:00\n")
+    record = '{{"usage":[{{"company_id":"C1","date":"2025-03-{}","active_users":1,"events":2}}]}}'
+    bodies = spark.createDataFrame([("s1", D(2025, 3, 18), 1, record.format(18)), ("s1", D(2025, 3, 19), 1, record.format(19)),
+                                    ("s1", D(2025, 3, 20), 1, "not JSON")], usage_api.PAGE_SCHEMA)
+    loads, load = [], daily.load_crm
+    monkeypatch.setattr(daily, "load_crm", lambda *args: loads.append(args) or load(*args))
+    stopped = daily.backfill(spark, folders, bodies, spark.createDataFrame([], USAGE_SCHEMA), "2025-03-18", "2025-03-21")
+    assert stopped == D(2025, 3, 20) and len(loads) == 1
+    rows = keyed.read_keyed(spark, folders.target, ACTIVITY_SCHEMA).collect()
+    assert sorted((r["activity_date"], r["company_name"], r["active_users_7d"]) for r in rows) == [
+        (D(2025, 3, 18), "One", 1), (D(2025, 3, 19), "One", 2)]
