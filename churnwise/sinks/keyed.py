@@ -61,10 +61,19 @@ def insert_rows(batch: DataFrame, root: str, key: list[str], part_col: str, sche
     check_batch_keys(batch, key)
     touched = [r[0] for r in batch.select(part_col).distinct().collect()]
     target = read_keyed(spark, root, schema).where(F.col(part_col).isin(touched))
-    _refuse_any(target.select(*key).join(batch.select(*key), key, "left_semi"), "keys already present in the target")
+    _refuse_any(target.select(*key).join(batch.select(*key).hint("merge"), key, "left_semi"), "keys already present in the target")
     batch.select(*schema.fieldNames()).hint("rebalance", part_col).write.mode("append").partitionBy(part_col).parquet(root)
 
 
+def merge_rows(old: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of ``batch``, and those of ``old`` whose key it does not hold.
+
+    The keys are never broadcast: Spark judges their size by compressed files, and in memory
+    they can be hundreds of times larger.
+    """
+    return old.join(batch.select(*key).hint("merge"), key, "left_anti").unionByName(batch)
+
+
 def upsert_rows(batch: DataFrame, root: str, key: list[str], part_col: str, schema: StructType) -> None:
     """Merge ``batch`` into the table at ``root``: per key the batch row wins, and rows
     of other keys stay unchanged.  Only the ``part_col`` partitions the batch
@@ -81,9 +90,8 @@ def upsert_rows(batch: DataFrame, root: str, key: list[str], part_col: str, sche
         remove_scratch(spark, ready)
         return
     old = read_keyed(spark, root, schema).where(F.col(part_col).isin(touched))
-    merged = old.join(batch.select(*key), key, "left_anti").unionByName(batch)
     staged = scratch_path(spark, "upsert")
-    merged.write.parquet(staged)
+    merge_rows(old, batch, key).write.parquet(staged)
     swapped = spark.read.schema(schema).parquet(staged).select(*schema.fieldNames())
     overwrite_partitions(swapped, root, part_col)
     remove_scratch(spark, staged)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from churnwise.operators.projections import filter_run_date
 from churnwise.operators.rollups import daily_event_totals
 from churnwise.plans import activity, events, quality
+from churnwise.sinks import keyed
 from churnwise.sinks.files import write_clustered, write_partitioned
 from tests.conftest import data_root
 
@@ -67,6 +68,15 @@ def test_no_python_in_query_plans(spark, capsys, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_keys_of_a_merged_batch_are_not_broadcast(no_adaptive, scratch, capsys):
+    no_adaptive.range(10).write.parquet(f"{scratch}/batch")
+    no_adaptive.range(5, 15).write.parquet(f"{scratch}/old")
+    old, batch = (no_adaptive.read.parquet(f"{scratch}/{name}") for name in ("old", "batch"))
+    merged = keyed.merge_rows(old, batch, ["id"])
+    assert "Broadcast" not in plan_of(merged, capsys)
+    assert sorted(r.id for r in merged.collect()) == [*range(15)]
+
+
 def test_one_run_date_reads_one_date_folder(spark, scratch, capsys):
     write_partitioned(spark.read.parquet(f"{data_root()}/sf0.01/fact_events.parquet"), f"{scratch}/facts")
     day = filter_run_date(spark.read.parquet(f"{scratch}/facts"), dt.date(2025, 1, 15))
