@@ -78,16 +78,19 @@ def write_partitioned(df: DataFrame, root: str, date_col: str = "date", files_pe
      .partitionBy(date_col).parquet(root))
 
 
-def write_clustered(df: DataFrame, table: str, path: str, buckets: int = 256) -> None:
+def write_clustered(df: DataFrame, table: str, path: str, buckets: int = 256,
+                    rows_per_task: int = 2_000_000) -> None:
     """Write a catalog table bucketed by company_id and sorted by (company_id, date).
 
     Grouping or windowing by company_id (and date) over the table then needs
-    no shuffle.  Each bucket is one sorted file, written by one task.  All rows of one
-    company share a bucket, so a company holding a large share of the rows makes its
-    bucket large; the bucket count does not change that.
+    no shuffle.  Each task sorts and writes about ``rows_per_task`` rows that follow each other
+    in the order of bucket, company and date.  So a bucket is one sorted file, or several whose
+    rows continue in the order of their names where a company has very many rows.
     """
-    (df.repartition(buckets, "company_id").write.mode("overwrite").format("parquet").option("path", path)
-     .bucketBy(buckets, "company_id").sortBy("company_id", "date").saveAsTable(table))
+    tasks = max(1, -(-df.count() // rows_per_task))
+    bucket = F.pmod(F.hash("company_id"), F.lit(buckets))  # as bucketBy numbers them
+    (df.repartitionByRange(tasks, bucket, "company_id", "date").write.mode("overwrite").format("parquet")
+     .option("path", path).bucketBy(buckets, "company_id").sortBy("company_id", "date").saveAsTable(table))
 
 
 def write_two_way(df: DataFrame, path: str, files: int | None = None) -> None:

@@ -103,6 +103,25 @@ def test_each_bucket_is_one_file(spark, tmp_path):
     assert len([*(tmp_path / "t").glob("part-*")]) <= 8
 
 
+def test_a_large_company_fills_several_files_of_its_bucket(spark, tmp_path):
+    rows = spark.range(1000, numPartitions=4).select(
+        F.when(F.col("id") % 10 > 0, "large").otherwise(F.col("id").cast("string")).alias("company_id"),
+        F.date_add(F.lit(DAY), (F.col("id") % 97).cast("int")).alias("date"), "id")
+    files.write_clustered(rows, "several_files_a_bucket", str(tmp_path / "t"), 8, rows_per_task=200)
+    buckets = {}
+    for part in sorted((tmp_path / "t").glob("part-*")):
+        found = [tuple(r) for r in spark.read.parquet(str(part)).select("company_id", "date").collect()]
+        buckets.setdefault(part.name.split("_")[-1], []).append(found)
+    assert max(len(found) for parts in buckets.values() for found in parts) < 400
+    assert max(len(parts) for parts in buckets.values()) > 2
+    for parts in buckets.values():
+        together = [row for found in parts for row in found]
+        assert together == sorted(together)
+    back = spark.table("several_files_a_bucket")
+    assert sorted(r.id for r in back.select("id").collect()) == [*range(1000)]
+    assert back.where("company_id = 'large'").count() == 900
+
+
 def test_bucket_count_outlives_a_restart(spark, tmp_path):
     state, rollup = str(tmp_path / "state"), str(tmp_path / "rollup")
     rows = lambda first, n: spark.range(first, first + n).select(
