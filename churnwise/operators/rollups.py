@@ -1,8 +1,8 @@
 """Event rollups, company enrichment of events, and usage summaries and trends.
 
-Every rollup is a group-by with partial (map-side) aggregation, so a company
-that owns a large share of the event rows is reduced inside each input task
-before anything is shuffled.
+Event rows are dealt by event before repeats are removed, so a company that owns a
+large share of them is spread over all tasks.  Totals per company and day are then
+summed inside each task before anything else is shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from churnwise.operators.snapshots import company_latest_snapshot, usage_latest_
 
 # A larger company dimension is joined with a shuffle instead of being broadcast to every task.
 BROADCAST_MAX_BYTES = 64 << 20
+# Event rows that one task compares for repeats; about 300 MB of memory.
+EVENTS_PER_TASK = 1_000_000
 
 
 def daily_event_totals(facts: DataFrame) -> DataFrame:
@@ -23,13 +25,20 @@ def daily_event_totals(facts: DataFrame) -> DataFrame:
     return facts.groupBy("company_id", "date").agg(F.sum("events").alias("events"))
 
 
-def distinct_event_totals(facts: DataFrame) -> DataFrame:
-    """Totals after removing exact repeats of (company_id, date, event_id, events).
+def dealt_by_event(facts: DataFrame, rows_per_task: int = EVENTS_PER_TASK) -> DataFrame:
+    """``facts`` with all rows of an event in one task, and about ``rows_per_task`` rows in each.
 
-    Two aggregations: the DISTINCT (combined map-side, keyed on the event id
-    so a hot company spreads over many tasks) and the sum per company-day.
+    Few events repeat, so looking for repeats before the shuffle would hold nearly every row of
+    an input split in memory and remove little.  The rows are counted first: more of them
+    make more tasks, not larger ones.
     """
-    distinct = facts.select("company_id", "date", "event_id", "events").distinct()
+    tasks = max(facts.sparkSession.sparkContext.defaultParallelism, -(-facts.count() // rows_per_task))
+    return facts.repartition(tasks, "company_id", "date", "event_id")
+
+
+def distinct_event_totals(facts: DataFrame) -> DataFrame:
+    """Totals after removing exact repeats of (company_id, date, event_id, events)."""
+    distinct = dealt_by_event(facts.select("company_id", "date", "event_id", "events")).distinct()
     return daily_event_totals(distinct)
 
 
@@ -47,7 +56,8 @@ def dedupe_events(facts: DataFrame) -> DataFrame:
 
 def deduped_event_totals(facts: DataFrame) -> DataFrame:
     """Daily totals over de-duplicated facts: per event id only the greatest events counts."""
-    per_event = facts.groupBy("company_id", "date", "event_id").agg(F.max("events").alias("events"))
+    dealt = dealt_by_event(facts.select("company_id", "date", "event_id", "events"))
+    per_event = dealt.groupBy("company_id", "date", "event_id").agg(F.max("events").alias("events"))
     return daily_event_totals(per_event)
 
 
@@ -98,9 +108,7 @@ def industry_daily_events(facts: DataFrame, crm: DataFrame) -> DataFrame:
     company dimension sees one row per company-day instead of one per event,
     and the company count is a plain count (each company-day is unique).
     """
-    keyed = facts.where(F.col("company_id").isNotNull())
-    per_event = keyed.groupBy("company_id", "date", "event_id").agg(F.max("events").alias("events"))
-    per_day = daily_event_totals(per_event)
+    per_day = deduped_event_totals(facts.where(F.col("company_id").isNotNull()))
     dim = company_latest_snapshot(crm).select("company_id", "industry_tag")
     joined = per_day.join(dim, "company_id", "left")
     return joined.groupBy("date", "industry_tag").agg(
@@ -154,7 +162,8 @@ def late_event_effect(facts: DataFrame) -> DataFrame:
     """
     run = F.timestamp_seconds((F.unix_date("date").cast("long") + 2) * 86400)
     in_time = F.col("ingested_at") < run
-    per_event = facts.groupBy("company_id", "date", "event_id").agg(
+    dealt = dealt_by_event(facts.select("company_id", "date", "event_id", "events", "ingested_at"))
+    per_event = dealt.groupBy("company_id", "date", "event_id").agg(
         F.max(F.when(in_time, F.col("events"))).alias("at_run"), F.max("events").alias("final"),
         F.count_if(~in_time).alias("late_rows"))
     per_company = per_event.groupBy("company_id", "date").agg(

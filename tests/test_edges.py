@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from churnwise.functions import payload
-from churnwise.operators import payloads
+from churnwise.operators import payloads, rollups
 from churnwise.schemas import ROLLUP_SCHEMA
 from churnwise.sinks import files, keyed
 from churnwise.sources import files as landed, usage_api
@@ -122,6 +122,16 @@ def test_a_large_company_fills_several_files_of_its_bucket(spark, tmp_path):
     assert back.where("company_id = 'large'").count() == 900
 
 
+def test_events_of_one_company_are_dealt_evenly_with_their_repeats(spark):
+    once = spark.range(3000).select(F.lit("c").alias("company_id"), F.lit(DAY).alias("date"),
+                                    F.col("id").alias("event_id"), F.lit(1).alias("events"))
+    dealt = rollups.dealt_by_event(once.unionByName(once), rows_per_task=200).select(
+        "event_id", F.spark_partition_id().alias("task"))
+    assert dealt.groupBy("task").count().agg(F.max("count")).first()[0] < 400
+    assert dealt.distinct().count() == 3000
+    assert [r.events for r in rollups.distinct_event_totals(once.unionByName(once)).collect()] == [3000]
+
+
 def test_bucket_count_outlives_a_restart(spark, tmp_path):
     state, rollup = str(tmp_path / "state"), str(tmp_path / "rollup")
     rows = lambda first, n: spark.range(first, first + n).select(
