@@ -1,12 +1,11 @@
 """Streaming maintenance of the de-duplicated company-day event rollup.
 
 Event fact rows arrive as a stream (files, a message bus, any streaming
-source).  Each micro-batch is reduced to the greatest ``events`` per
-(company_id, date, event_id) before anything is shuffled, merged into a
-per-event state table partitioned by date and company bucket, and the
-company-day totals of the buckets the batch touched are recomputed from that
-state and swapped into the rollup table.  Only the touched (date, bucket)
-partitions are read or written.
+source).  Each micro-batch is merged into a per-event state table, which keeps
+the greatest ``events`` per (company_id, date, event_id) and is partitioned by
+date and company bucket.  The company-day totals of the buckets the batch
+touched are recomputed from that state and swapped into the rollup table.  Only
+the touched (date, bucket) partitions are read or written.
 
 The state keeps one row per event id, not per raw row, and lives in an
 ordinary Parquet table rather than the streaming state store, so rows that
@@ -19,11 +18,13 @@ stopped.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
+from churnwise.operators.rollups import dealt_by_event
 from churnwise.schemas import ROLLUP_SCHEMA
 from churnwise.session import remove_scratch, scratch_path
 from churnwise.sinks import keyed
@@ -45,8 +46,12 @@ STATE_SCHEMA = StructType([
 
 
 def greatest_per_event(rows: DataFrame) -> DataFrame:
-    """Greatest ``events`` per (company_id, date, event_id); NULL only when all are NULL."""
-    return (rows.groupBy(*EVENT_KEY).agg(F.max(F.col("events").cast("bigint")).alias("events"))
+    """Greatest ``events`` per (company_id, date, event_id); NULL only when all are NULL.
+
+    The rows are dealt by event first, so a task holds a bounded number of them, however
+    large the batch and its files are.
+    """
+    return (dealt_by_event(rows).groupBy(*EVENT_KEY).agg(F.max(F.col("events").cast("bigint")).alias("events"))
             .select(*STATE_SCHEMA.fieldNames()))
 
 
@@ -81,20 +86,22 @@ def merge_event_batch(batch: DataFrame, state_root: str, rollup_root: str,
 
     Both tables are partitioned by date and company bucket, so a few late rows
     rewrite only the buckets of their companies on their dates, not whole days.
+    The batch is computed once and kept on disk meanwhile, not in executor memory.
     """
     spark = batch.sparkSession
     buckets = settled_buckets(spark, state_root, buckets)
-    per_event = greatest_per_event(batch).withColumn("bucket", company_bucket(buckets)).persist()
+    rows = (batch.select(*EVENT_KEY, F.col("events").cast("bigint").alias("events"))
+            .withColumn("bucket", company_bucket(buckets)).persist(StorageLevel.DISK_ONLY))
     try:
-        touched = [(r["date"], r["bucket"]) for r in per_event.select("date", "bucket").distinct().collect()]
+        touched = [(r["date"], r["bucket"]) for r in rows.select("date", "bucket").distinct().collect()]
         if not touched:
             return []
         pairs = spark.createDataFrame(touched, "date date, bucket int")
         old = (read_partitioned(spark, state_root, STATE_SCHEMA)
                .where(F.col("date").isin(sorted({d for d, _ in touched}))
                       & F.col("bucket").isin(sorted({b for _, b in touched})))
-               .join(pairs, ["date", "bucket"], "left_semi"))
-        merged = greatest_per_event(old.drop("bucket").unionByName(per_event.drop("bucket"))).withColumn(
+               .join(F.broadcast(pairs), ["date", "bucket"], "left_semi"))
+        merged = greatest_per_event(old.drop("bucket").unionByName(rows.drop("bucket"))).withColumn(
             "bucket", company_bucket(buckets))
         staged = scratch_path(spark, "event-state")
         merged.hint("rebalance", "date", "bucket").write.partitionBy("date", "bucket").parquet(staged)
@@ -107,7 +114,7 @@ def merge_event_batch(batch: DataFrame, state_root: str, rollup_root: str,
         remove_scratch(spark, staged)
         return touched
     finally:
-        per_event.unpersist()
+        rows.unpersist()
 
 
 def read_partitioned(spark, root: str, schema: StructType) -> DataFrame:

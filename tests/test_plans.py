@@ -14,6 +14,7 @@ from churnwise.operators.rollups import daily_event_totals
 from churnwise.plans import activity, events, quality
 from churnwise.sinks import keyed
 from churnwise.sinks.files import write_clustered, write_partitioned
+from churnwise.streaming.events import greatest_per_event
 from tests.conftest import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -48,6 +49,13 @@ def test_company_dimension_is_broadcast_to_the_events(no_adaptive, capsys):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_streamed_events_are_dealt_before_they_are_compared(no_adaptive, capsys):
+    rows = no_adaptive.range(10).selectExpr("'c' company_id", "date'2025-03-18' date", "id event_id", "1 events")
+    header = plan_of(greatest_per_event(rows), capsys).split("\n\n", 1)[0]
+    before_dealing = header.split("Exchange", 1)[1]
+    assert "HashAggregate" in header and "Aggregate" not in before_dealing  # else a task holds all keys of its input split
+
+
 def test_activity_has_one_usage_shuffle_and_no_self_join(no_adaptive, capsys):
     plan = plan_of(activity.company_daily_activity(no_adaptive, f"{data_root()}/sf0.01"), capsys)
     header = plan.split("\n\n", 1)[0]
