@@ -50,7 +50,9 @@ def test_company_dimension_is_broadcast_to_the_events(no_adaptive, capsys):
 
 
 def test_streamed_events_are_dealt_before_they_are_compared(no_adaptive, capsys):
-    rows = no_adaptive.range(10).selectExpr("'c' company_id", "date'2025-03-18' date", "id event_id", "1 events")
+    # Spark would replace constant columns by their values and then shuffle twice, so company and date vary.
+    rows = no_adaptive.range(10).selectExpr("string(id % 3) company_id", "date_add(date'2025-03-18', int(id % 2)) date",
+                                            "id event_id", "1 events")
     header = plan_of(greatest_per_event(rows), capsys).split("\n\n", 1)[0]
     before_dealing = header.split("Exchange", 1)[1]
     assert "HashAggregate" in header and "Aggregate" not in before_dealing  # else a task holds all keys of its input split
