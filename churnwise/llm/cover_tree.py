vector_links: rule out pairs of tree nodes with one matrix product

Symptom: comparing the trees of scattered vectors took most of the CPU time, nearly all of it in Python.
Evidence: on 51,282 vectors the comparing tasks took 18 of about 26 task seconds. Each pair of nodes went through a square root and several whole-matrix sums, and about one node in fifteen held two to four vectors far apart, so it came near most other nodes and its vectors were compared with nearly all others.
Fix: the radii are part of the matrix product that compares the centres, and small nodes are kept to half the radius where they would be wide. Building a tree no longer copies the remaining vectors for each node.
Effect: at 0.6 GB of input CPU 258 -> 188 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 12575 -> 1591 s, shuffle 3.54 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.27 GB, longest task 574 -> 69 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 221 -> 205 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -25,6 +25,8 @@ from churnwise.llm.staging import Stage
 BLOCK = 4096
 PIVOTS = 64
 SQUAD_BYTES = 64 << 20  # vectors of the blocks that one task holds of each of the two sides it compares
+_LEAF = 64  # nodes with no more members aren't opened
+_WIDE = 0.5  # and from this covering radius up get only half of it, since wide nodes come near most others
 _SMALL = 1 << 16  # pairs of nodes with fewer member pairs are compared directly
 _TINY = 1 << 10  # and with fewer still, many at a time
 _SLACK = 1e-3  # for bounds, which use single precision
@@ -45,18 +47,22 @@ class CoverTree:
             node, cover = waiting.pop()
             start, end, _, _ = self.nodes[node]
             left, place, first, cover = order[start:end].copy(), start, len(self.nodes), cover / 2
+            rest = light[left]
             while len(left):
-                gap = np.sqrt(np.maximum(2 - 2 * (light[left] @ light[left[0]]), 0))
-                near = gap <= cover
-                near[0], gap[0] = True, 0
+                cosines = rest @ rest[0]
+                cosines[0] = 1
+                near = cosines >= 1 - cover ** 2 / 2
+                if cover >= _WIDE and np.count_nonzero(near) <= _LEAF:
+                    near = cosines >= 1 - cover ** 2 / 8
                 taken = left[near]
                 order[place:place + len(taken)] = taken
                 self.nodes.append((place, place + len(taken), 0, 0))
-                self.radii.append(float(gap[near].max()))
-                place, left = place + len(taken), left[~near]
+                self.radii.append(math.sqrt(max(2 - 2 * float(cosines[near].min()), 0)))
+                place, others = place + len(taken), slice(1, None) if len(taken) == 1 else ~near
+                left, rest = left[others], rest[others]
             self.nodes[node] = (start, end, first, len(self.nodes))
             waiting += [(i, cover) for i in range(first, len(self.nodes))
-                        if (n := self.nodes[i])[1] - n[0] > 64 and self.radii[i] > 0.02]
+                        if (n := self.nodes[i])[1] - n[0] > _LEAF and self.radii[i] > 0.02]
         self.nodes, self.radii = np.array(self.nodes, dtype=np.int64), np.array(self.radii)
         self.ids, self.vectors, self.light = ids[order], vectors[order], light[order]
 
@@ -75,10 +81,8 @@ def linked(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray, np.nd
     waiting = [(a.children(0), b.children(0))]
     while waiting:
         left, right = waiting.pop()
-        for part in np.array_split(left, -(-len(left) * len(right) // (1 << 22))):
-            gap = np.sqrt(np.maximum(2 - 2 * (a.light[a.nodes[part, 0]] @ b.light[b.nodes[right, 0]].T), 0))
-            spread = a.radii[part][:, None].astype(np.float32) + b.radii[right].astype(np.float32)
-            rows, columns = np.nonzero(gap <= spread + (reach + _SLACK))
+        for part in np.array_split(left, -(-len(left) * len(right) // (1 << 21))):
+            rows, columns = _meeting(a, part, b, right, reach)
             (s, e), (t, f) = a.nodes[part[rows], :2].T, b.nodes[right[columns], :2].T
             tiny = (e - s) * (f - t) <= _TINY
             for some in np.array_split(np.flatnonzero(tiny), len(rows) // 1000 + 1):
@@ -95,7 +99,8 @@ def linked(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray, np.nd
                 ties += zip(a.ids[x].tolist(), b.ids[y].tolist(), strict=True)
             for i, j in zip(rows[~tiny], columns[~tiny], strict=True):
                 (s, e, *_), (t, f, *_) = a.nodes[part[i]], b.nodes[right[j]]
-                if gap[i, j] + spread[i, j] < reach - _SLACK:
+                gap = np.sqrt(max(2 - 2 * float(a.light[s] @ b.light[t]), 0))
+                if gap + a.radii[part[i]] + b.radii[right[j]] < reach - _SLACK:
                     counts_a[s:e] += f - t
                     counts_b[t:f] += e - s
                     ties += [(a.ids[s], x) for x in b.ids[t:f]] + [(b.ids[t], x) for x in a.ids[s:e]]
@@ -114,6 +119,19 @@ def linked(a: CoverTree, b: CoverTree, cosine: float) -> tuple[np.ndarray, np.nd
     return counts_a, counts_b, ties
 
 
+def _meeting(a: CoverTree, left: np.ndarray, b: CoverTree, right: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``left`` and ``right`` of nodes that may have members within ``reach`` of each other.
+
+    Centres x and y of such nodes are no farther apart than r + s, where r is one radius and the
+    reach, and s the other radius.  For unit vectors that is xy + rs + r²/2 + s²/2 >= 1, a single
+    matrix product once each centre has three more components.
+    """
+    r, s = a.radii[left, None] + (reach + _SLACK), b.radii[right, None]
+    x = np.hstack([a.light[a.nodes[left, 0]], r, r * r / 2, np.ones_like(r)], dtype=np.float32)
+    y = np.hstack([b.light[b.nodes[right, 0]], s, np.ones_like(s), s * s / 2], dtype=np.float32)
+    return np.divmod(np.flatnonzero(x @ y.T >= 1 - _SLACK ** 2), len(right))
+
+
 def _spanning(close: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[tuple[int, int]]:
     """One pair of ids for each row and column, which connect the same ids as all the close pairs."""
     ties, open_rows = [], close.any(axis=1)

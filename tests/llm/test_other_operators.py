@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from churnwise.llm.cover_tree import similar_vectors
+from churnwise.llm.cover_tree import CoverTree, linked, similar_vectors
 from churnwise.llm.revisits import canonical_url, resolve_revisits
 from churnwise.llm.secrets import candidates, find_candidates, find_secrets, score_findings, train_forest
 
@@ -35,6 +35,25 @@ def test_vector_links(spark):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+def test_scattered_vectors_share_no_wide_node():
+    """A wide node of a few vectors comes near most others, so its members would be compared with nearly all vectors."""
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(1500, 32))
+    vectors[1000:] = vectors[:500] + draw.normal(size=(500, 32)) * draw.choice([0, 0.1, 0.3], size=(500, 1))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    a, b = CoverTree(np.arange(0, 1500, 2), vectors[::2]), CoverTree(np.arange(1, 1500, 2), vectors[1::2])
+    for tree in (a, b):
+        assert tree.radii[tree.children(0)].max() <= 0.51
+    for cosine in (0.5, 0.95, 0.9999):
+        counts = np.zeros(1500, dtype=int)
+        for x, y in ((a, a), (a, b), (b, b)):
+            of_x, of_y, _ = linked(x, y, cosine)
+            counts[x.ids] += of_x
+            if x is not y:
+                counts[y.ids] += of_y
+        assert (counts == (vectors @ vectors.T >= cosine).sum(axis=1) - 1).all()
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda hour: dt.datetime(2025, 1, 1, hour)
     rows = [(1, "http://A.org/x/?b=2&a=1", at(1), "response", {"etag": "1", "content-type": "t", "date": "d1"}, "one"),
