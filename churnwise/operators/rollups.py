@@ -25,14 +25,15 @@ def daily_event_totals(facts: DataFrame) -> DataFrame:
     return facts.groupBy("company_id", "date").agg(F.sum("events").alias("events"))
 
 
-def dealt_by_event(facts: DataFrame, rows_per_task: int = EVENTS_PER_TASK) -> DataFrame:
+def dealt_by_event(facts: DataFrame, rows_per_task: int = EVENTS_PER_TASK, count: int | None = None) -> DataFrame:
     """``facts`` with all rows of an event in one task, and about ``rows_per_task`` rows in each.
 
     Few events repeat, so looking for repeats before the shuffle would hold nearly every row of
-    an input split in memory and remove little.  The rows are counted first: more of them
-    make more tasks, not larger ones.
+    an input split in memory and remove little.  The rows are counted first, unless their
+    ``count`` is given: more of them make more tasks, not larger ones.
     """
-    tasks = max(facts.sparkSession.sparkContext.defaultParallelism, -(-facts.count() // rows_per_task))
+    count = facts.count() if count is None else count
+    tasks = max(facts.sparkSession.sparkContext.defaultParallelism, -(-count // rows_per_task))
     return facts.repartition(tasks, "company_id", "date", "event_id")
 
 

@@ -45,13 +45,13 @@ STATE_SCHEMA = StructType([
 ])
 
 
-def greatest_per_event(rows: DataFrame) -> DataFrame:
+def greatest_per_event(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Greatest ``events`` per (company_id, date, event_id); NULL only when all are NULL.
 
     The rows are dealt by event first, so a task holds a bounded number of them, however
-    large the batch and its files are.
+    large the batch and its files are.  ``count`` is their number, if it is known.
     """
-    return (dealt_by_event(rows).groupBy(*EVENT_KEY).agg(F.max(F.col("events").cast("bigint")).alias("events"))
+    return (dealt_by_event(rows, count=count).groupBy(*EVENT_KEY).agg(F.max(F.col("events").cast("bigint")).alias("events"))
             .select(*STATE_SCHEMA.fieldNames()))
 
 
@@ -87,28 +87,26 @@ def merge_event_batch(batch: DataFrame, state_root: str, rollup_root: str,
     Both tables are partitioned by date and company bucket, so a few late rows
     rewrite only the buckets of their companies on their dates, not whole days.
     The batch is computed once and kept on disk meanwhile, not in executor memory.
+    Merged rows are staged as they were dealt; only the write into the state table
+    gathers them by partition, and the totals are summed from there.
     """
     spark = batch.sparkSession
     buckets = settled_buckets(spark, state_root, buckets)
     rows = (batch.select(*EVENT_KEY, F.col("events").cast("bigint").alias("events"))
             .withColumn("bucket", company_bucket(buckets)).persist(StorageLevel.DISK_ONLY))
     try:
-        touched = [(r["date"], r["bucket"]) for r in rows.select("date", "bucket").distinct().collect()]
+        held = rows.groupBy("date", "bucket").count().collect()
+        touched = [(r["date"], r["bucket"]) for r in held]
         if not touched:
             return []
-        pairs = spark.createDataFrame(touched, "date date, bucket int")
-        old = (read_partitioned(spark, state_root, STATE_SCHEMA)
-               .where(F.col("date").isin(sorted({d for d, _ in touched}))
-                      & F.col("bucket").isin(sorted({b for _, b in touched})))
-               .join(F.broadcast(pairs), ["date", "bucket"], "left_semi"))
-        merged = greatest_per_event(old.drop("bucket").unionByName(rows.drop("bucket"))).withColumn(
-            "bucket", company_bucket(buckets))
+        old = touched_rows(read_partitioned(spark, state_root, STATE_SCHEMA), touched)
+        merged = greatest_per_event(old.drop("bucket").unionByName(rows.drop("bucket")),
+                                    old.count() + sum(r["count"] for r in held))
         staged = scratch_path(spark, "event-state")
-        merged.hint("rebalance", "date", "bucket").write.partitionBy("date", "bucket").parquet(staged)
-        state = read_partitioned(spark, staged, STATE_SCHEMA)
-        overwrite_partitions(state, state_root, ["date", "bucket"])
-        totals = (read_partitioned(spark, staged, STATE_SCHEMA).groupBy("company_id", "date", "bucket")
-                  .agg(F.sum("events").alias("events")))
+        merged.withColumn("bucket", company_bucket(buckets)).write.parquet(staged)
+        overwrite_partitions(read_partitioned(spark, staged, STATE_SCHEMA), state_root, ["date", "bucket"])
+        totals = (touched_rows(read_partitioned(spark, state_root, STATE_SCHEMA), touched)
+                  .groupBy("company_id", "date", "bucket").agg(F.sum("events").alias("events")))
         overwrite_partitions(totals.select("company_id", "events", "date", "bucket"), rollup_root,
                              ["date", "bucket"])
         remove_scratch(spark, staged)
@@ -117,6 +115,15 @@ def merge_event_batch(batch: DataFrame, state_root: str, rollup_root: str,
         rows.unpersist()
 
 
+def touched_rows(table: DataFrame, touched: list) -> DataFrame:
+    """Rows of the touched (date, bucket) partitions of a table; only the folders of their dates and buckets are read."""
+    pairs = table.sparkSession.createDataFrame(touched, "day date, number int")
+    days, numbers = {day for day, _ in touched if day}, {number for _, number in touched}
+    return (table.where((F.col("date").isin(sorted(days)) | F.isnull("date")) & F.col("bucket").isin(sorted(numbers)))
+            .join(F.broadcast(pairs), F.col("date").eqNullSafe(F.col("day")) & (F.col("bucket") == F.col("number")),
+                  "left_semi"))
+
+
 def read_partitioned(spark, root: str, schema: StructType) -> DataFrame:
     """A (date, bucket)-partitioned table with its bucket column; empty when absent."""
     full = StructType(schema.fields + [StructField("bucket", IntegerType())])

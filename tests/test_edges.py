@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.errors import PySparkException
@@ -140,3 +141,16 @@ def test_bucket_count_outlives_a_restart(spark, tmp_path):
     events.merge_event_batch(rows(5, 1), state, rollup, 4)
     assert [tuple(r) for r in events.read_rollup(spark, rollup).select("company_id", "events").collect()] == [("c", 6)]
     assert set(ROLLUP_SCHEMA.fieldNames()) == {"company_id", "date", "events"}
+
+
+def test_merged_events_are_gathered_by_partition_only_once(spark, tmp_path, monkeypatch):
+    """The staged rows lie as they were dealt; also events without a company or a date are kept."""
+    state, rollup, staged = str(tmp_path / "state"), str(tmp_path / "rollup"), []
+    monkeypatch.setattr(events, "remove_scratch", lambda _, path: staged.extend(os.listdir(path)))
+    schema = "company_id string, date date, event_id long, events int"
+    for batch in ([("c", DAY, 1, 5), ("c", None, 2, 1), (None, DAY, 3, None), ("c", DAY, 1, 5)],
+                  [("c", DAY, 1, 2), ("c", DAY, 4, 1), ("c", None, 5, 3)]):
+        events.merge_event_batch(spark.createDataFrame(batch, schema), state, rollup, 2)
+    assert staged and not [name for name in staged if "=" in name]
+    assert {(r.company_id, r.date, r.events) for r in events.read_rollup(spark, rollup).collect()} == {
+        ("c", DAY, 6), ("c", None, 4), (None, DAY, None)}
