@@ -8,6 +8,9 @@ no rows, so an empty rerun still replaces the earlier landing.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from itertools import accumulate
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -104,10 +107,13 @@ def write_two_way(df: DataFrame, path: str, files: int | None = None) -> None:
     least.
     """
     day = F.unix_date("date")
-    files = files or max(64, -(-df.count() // 5_000_000))
+    # One row for each date reaches the driver.
+    dates = df.groupBy(day.alias("day")).count().collect()
+    files = files or max(64, -(-sum(r["count"] for r in dates) // 5_000_000))
     slices = max(round(files ** 0.5), 1)
-    # One border for each slice reaches the driver.
-    borders = df.select(F.percentile_approx(day, [i / slices for i in range(1, slices)] or [1.0], 10_000)).first()[0] or []
-    number = sum((F.when(day > border, 1).otherwise(0) for border in sorted(set(borders))), F.lit(0))
+    known = sorted((r["day"], r["count"]) for r in dates if r["day"] is not None)
+    upto = list(accumulate(n for _, n in known))
+    borders = {known[bisect_left(upto, upto[-1] * i / slices)][0] for i in range(1, slices)} if known else set()
+    number = sum((F.when(day > border, 1).otherwise(0) for border in sorted(borders)), F.lit(0))
     order = [number, F.col("company_id"), F.col("date"), F.col("event_id")]
     (df.repartitionByRange(files, *order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path))

@@ -8,6 +8,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from churnwise.plans import activity, activity_sql, gated, periods, quality
 from churnwise.plans.monitored import MonitoredFolders, run_monitored
@@ -106,6 +107,25 @@ def test_two_way_layout_rules_out_most_files(spark, root, scratch):
     assert holds("company_id", companies[-1].company_id) > 3
 
 
+def test_two_way_layout_takes_three_passes(spark, scratch):
+    """One for the dates, one for the borders of the files, and one for the write."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    schema = "event_id long, company_id string, date date"
+    rows = spark.range(0, 1200, numPartitions=4).select(
+        F.col("id").alias("event_id"), F.when(F.col("id") % 7 > 0, F.concat(F.lit("C"), F.col("id") % 7)).alias("company_id"),
+        F.when(F.col("id") % 50 > 0, F.date_add(F.lit(D(2025, 1, 1)), (F.col("id") % 30).cast("int"))).alias("date"))
+    files.write_two_way(rows.mapInPandas(noted, schema), scratch)
+    assert seen.value == 3 * 1200
+    back = spark.read.schema(schema).parquet(scratch)
+    assert back.exceptAll(rows).count() == rows.exceptAll(back).count() == 0
+
+
 def test_silence_alerts_do_not_depend_on_batches(spark, scratch):
     rows = [("C1", D(2025, 3, 1), 4, 1, D(2025, 3, 1)), ("C1", D(2025, 3, 2), 0, 0, D(2025, 3, 2)),
             ("C2", D(2025, 3, 1), 0, 0, D(2025, 3, 1)), ("C2", D(2025, 3, 4), 3, 1, D(2025, 3, 12)),
